@@ -9,9 +9,10 @@ columns and pushes filters into the Parquet scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.defaults import FOCAL_CLUB_TEXT, FOCAL_TEAM_ID, MIN_MINUTES
-from touchline.operators import bronze, gold, silver
+from touchline.defaults import DEFAULT_AS_OF, FOCAL_CLUB_TEXT, FOCAL_TEAM_ID, MIN_MINUTES
+from touchline.operators import approx, archetypes, bronze, extract, gold, linkage, quality, scouting, silver, wages
 from touchline.sources.tables import read_raw
 
 
@@ -136,3 +137,280 @@ def dim_player(spark: SparkSession, root: str, existing: DataFrame | None = None
     return gold.dim_player(
         existing, player_season_stats(spark, root), scouting_player_season(spark, root), latest_valuations(spark, root)
     )
+
+
+# Landed documents
+
+
+def documents(spark: SparkSession, root: str) -> DataFrame:
+    return raw(spark, root, "feed_documents")
+
+
+def finished_events(spark: SparkSession, root: str, round_start: int = 1, since: int | None = None) -> DataFrame:
+    return extract.finished_events(documents(spark, root), round_start, since)
+
+
+def cup_events(spark: SparkSession, root: str, cap: int = 50, since: int | None = None) -> DataFrame:
+    return extract.cup_events(documents(spark, root), cap, since)
+
+
+def flatten_matches(spark: SparkSession, root: str) -> DataFrame:
+    return extract.landed_matches(documents(spark, root), raw(spark, root, "league_params"))
+
+
+def flatten_lineups(spark: SparkSession, root: str) -> DataFrame:
+    return extract.flatten_lineups(documents(spark, root), flatten_matches(spark, root))
+
+
+def drop_statless_matches(spark: SparkSession, root: str) -> DataFrame:
+    kept = quality.drop_statless_matches(raw(spark, root, "player_match_raw"))
+    return kept.select("match_id", "ingested_at", "player_id", "minutes_played", "rating")
+
+
+def pivot_team_stats(spark: SparkSession, root: str) -> DataFrame:
+    return extract.pivot_team_stats(documents(spark, root), flatten_matches(spark, root))
+
+
+def flatten_shots(spark: SparkSession, root: str) -> DataFrame:
+    return extract.flatten_shots(documents(spark, root), flatten_matches(spark, root))
+
+
+def season_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return extract.season_catalog(documents(spark, root), raw(spark, root, "league_params"))
+
+
+def extract_clubs(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_clubs(documents(spark, root))
+
+
+def extract_squad_rows(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_squad_rows(documents(spark, root))
+
+
+TYPED_SQUAD_COLUMNS = ["doc_id", "player_id", "name", "position", "age", "market_value_eur", "date_of_birth",
+                       "contract_expiry", "club_id", "season_id"]
+
+
+def type_squad_rows(spark: SparkSession, root: str) -> DataFrame:
+    docs = documents(spark, root)
+    return extract.type_squad_rows(extract.extract_squad_rows(docs), docs).select(*TYPED_SQUAD_COLUMNS)
+
+
+def extract_wages(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_wages(documents(spark, root))
+
+
+def run_log_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.run_log_outcomes(documents(spark, root))
+
+
+# Linking
+
+def resolve_club_ids(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.resolve_club_ids(raw(spark, root, "club_aliases"), latest_matches(spark, root), latest_valuations(spark, root))
+
+
+def club_link_report(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.club_link_report(resolve_club_ids(spark, root), latest_matches(spark, root), latest_valuations(spark, root))
+
+
+def link_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.link_candidates(latest_player_stats(spark, root), latest_valuations(spark, root), resolve_club_ids(spark, root))
+
+
+def link_within_clubs(spark: SparkSession, root: str, scorer: str = "wratio") -> DataFrame:
+    return linkage.link_within_clubs(link_candidates(spark, root), scorer)
+
+
+def link_by_name(spark: SparkSession, root: str, scorer: str = "wratio") -> DataFrame:
+    players = latest_player_stats(spark, root)
+    unlinked = linkage.unlinked_players(players, link_within_clubs(spark, root, scorer))
+    return linkage.link_by_name(unlinked, linkage.valuation_pool(latest_valuations(spark, root)), scorer)
+
+
+def player_crosswalk(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, scorer: str = "wratio") -> DataFrame:
+    return linkage.player_crosswalk(link_within_clubs(spark, root, scorer), link_by_name(spark, root, scorer), as_of)
+
+
+def build_club_aliases(spark: SparkSession, root: str, manual: DataFrame | None = None, scorer: str = "wratio") -> DataFrame:
+    teams = linkage.match_feed_teams(latest_matches(spark, root))
+    clubs = latest_valuations(spark, root).select("club_id", "club_name", "league_name")
+    return linkage.build_club_aliases(teams, clubs, manual, scorer)
+
+
+def crosswalk_audit(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return linkage.crosswalk_audit(scouting_player_season(spark, root), player_crosswalk(spark, root, as_of))
+
+
+# Wage model
+
+def wage_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return wages.wage_training_set(latest_wages(spark, root), raw(spark, root, "squad_snapshots"))
+
+
+def split_training_set(spark: SparkSession, root: str) -> DataFrame:
+    return wages.split_training_set(wage_training_set(spark, root))
+
+
+def fit_wage_model(spark: SparkSession, root: str) -> DataFrame:
+    model = wages.fit_wage_model(split_training_set(spark, root))
+    return wages.coefficients(model, spark)
+
+
+def evaluate_wage_model(spark: SparkSession, root: str) -> DataFrame:
+    split = split_training_set(spark, root)
+    return wages.evaluate_wage_model(wages.fit_wage_model(split), split)
+
+
+def predict_wages(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    model = wages.fit_wage_model(split_training_set(spark, root))
+    return wages.predict_wages(model, raw(spark, root, "squad_snapshots"), raw(spark, root, "league_params"), as_of)
+
+
+def prediction_summary(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    est = raw(spark, root, "wage_estimates_raw")
+    day = est.select(F.max("prediction_date")).scalar() if run_date is None else run_date
+    return wages.prediction_summary(est, day)
+
+
+def wage_estimate_history(spark: SparkSession, root: str, player: str, club: str) -> DataFrame:
+    return wages.wage_estimate_history(raw(spark, root, "wage_estimates_raw"), player, club)
+
+
+# Archetypes
+
+def profile_features(spark: SparkSession, root: str) -> DataFrame:
+    return archetypes.profile_features(scouting_player_season(spark, root))
+
+
+def impute_features(spark: SparkSession, root: str) -> DataFrame:
+    return archetypes.impute_features(profile_features(spark, root))
+
+
+# Scouting
+
+def current_squad(spark: SparkSession, root: str, text: str = FOCAL_CLUB_TEXT) -> DataFrame:
+    return scouting.current_squad(latest_club_squad(spark, root, text))
+
+
+def fit_candidates(spark: SparkSession, root: str, exclude_league: str = "1RFEF") -> DataFrame:
+    return scouting.fit_candidates(player_season_stats(spark, root), exclude_league)
+
+
+def scouting_pool(spark: SparkSession, root: str) -> DataFrame:
+    return scouting.scouting_pool(scouting_player_season(spark, root))
+
+
+def search_players(spark: SparkSession, root: str, text: str = "", league: str | None = None, position: str | None = None) -> DataFrame:
+    return scouting.search_players(scouting_pool(spark, root), text, league, position)
+
+
+def fit_scores(spark: SparkSession, root: str) -> DataFrame:
+    scored = scouting.fit_scores(player_season_stats(spark, root), raw(spark, root, "league_params"))
+    return scored.drop("player_name", "total_minutes")
+
+
+def financial_fit(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scouting.financial_fit(scouting_player_season(spark, root), as_of)
+
+
+def report_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scouting.report_rows(scouting_player_season(spark, root), league_benchmarks(spark, root), as_of)
+
+
+def scouting_reports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scouting.scouting_reports(scouting_player_season(spark, root), league_benchmarks(spark, root), as_of)
+
+
+def benchmark_index(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return scouting.benchmark_index(report_rows(spark, root, as_of))
+
+
+def scouting_briefs(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    rows = report_rows(spark, root, as_of)
+    return scouting.scouting_briefs(rows, scouting.benchmark_index(rows))
+
+
+def scouting_shortlist(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    return scouting.scouting_shortlist(
+        player_season_stats(spark, root), scouting_player_season(spark, root), raw(spark, root, "league_params"), as_of, k
+    )
+
+
+def wage_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return scouting.wage_coverage(scouting_player_season(spark, root))
+
+
+# Quality and monitoring
+
+def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The silver and gold tables the declared checks run over."""
+    names = [
+        "latest_matches", "latest_player_stats", "latest_team_stats", "latest_shots", "latest_valuations",
+        "latest_club_squad", "latest_wages", "latest_wage_estimates", "player_season_stats", "team_season_stats",
+        "club_matches", "league_benchmarks", "market_values", "scouting_player_season", "squad_finances",
+        "valuation_history", "wage_history", "wage_benchmarks", "dim_league", "dim_team", "dim_player",
+    ]
+    tables = {n: globals()[n](spark, root) for n in names}
+    tables["club_aliases"] = raw(spark, root, "club_aliases")
+    return tables
+
+
+def check_not_null(spark: SparkSession, root: str, count_blanks: bool = False) -> DataFrame:
+    from touchline.operators.declarations import NOT_NULL
+
+    tables = built_tables(spark, root)
+    return quality.check_not_null(tables, NOT_NULL, count_blanks)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    from touchline.operators.declarations import UNIQUE
+
+    return quality.check_unique(built_tables(spark, root), UNIQUE)
+
+
+def check_grain(spark: SparkSession, root: str) -> DataFrame:
+    from touchline.operators.declarations import GRAIN
+
+    return quality.check_grain(built_tables(spark, root), GRAIN)
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    from touchline.operators.declarations import accepted_values
+
+    return quality.check_accepted_values(built_tables(spark, root), accepted_values(raw(spark, root, "league_params")))
+
+
+def match_rate_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.match_rate_regressions(scouting_player_season(spark, root), raw(spark, root, "link_baseline"))
+
+
+def stale_tables(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    specs = [
+        ("fixtures_raw", raw(spark, root, "fixtures_raw"), "ingested_date"),
+        ("squad_snapshots", raw(spark, root, "squad_snapshots"), "ingested_date"),
+        ("wage_reports", raw(spark, root, "wage_reports"), "ingested_date"),
+        ("wage_estimates_raw", raw(spark, root, "wage_estimates_raw"), "prediction_date"),
+    ]
+    return quality.stale_tables(specs, as_of)
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ingest_summary(
+        raw(spark, root, "fixtures_raw"), raw(spark, root, "player_match_raw"),
+        raw(spark, root, "shots_raw"), raw(spark, root, "team_match_raw"),
+    )
+
+
+def daily_digest(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.daily_digest(match_rate_regressions(spark, root), stale_tables(spark, root, as_of), run_log_outcomes(spark, root))
+
+
+# Approximate aggregates
+
+def approx_league_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_league_coverage(union_player_stats(spark, root))
+
+
+def approx_wage_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_wage_benchmarks(latest_wages(spark, root), latest_valuations(spark, root))

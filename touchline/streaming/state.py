@@ -1,0 +1,48 @@
+"""Versioned table state for ``foreachBatch`` folds.
+
+Batch ``n`` reads the newest complete version written by a batch before
+``n`` and writes its result as a new version tagged with ``n``.  A batch that
+is replayed after a failure therefore reads the same input state and writes a
+newer attempt of the same batch, which readers prefer; nothing is deleted and
+no row is counted twice.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from touchline.sources.sinks import list_dirs, path_exists
+
+
+class VersionedTable:
+    """A table stored as ``path/b=<batch>-<attempt>`` version folders."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _complete(self) -> list[tuple[int, str]]:
+        out = []
+        for name in list_dirs(self.spark, self.path):
+            if not name.startswith("b="):
+                continue
+            if path_exists(self.spark, os.path.join(self.path, name, "_SUCCESS")):
+                out.append((int(name[2:].split("-")[0]), name))
+        return sorted(out)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version from a batch before ``before`` (or any)."""
+        versions = [v for v in self._complete() if before is None or v[0] < before]
+        if not versions:
+            return None
+        return self.spark.read.parquet(os.path.join(self.path, versions[-1][1]))
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+        target = os.path.join(self.path, f"b={batch_id:012d}-{stamp}")
+        df.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)
