@@ -136,6 +136,8 @@ def flatten_matches(events: DataFrame, leagues: DataFrame) -> DataFrame:
         vget(e, "$.roundInfo.round", "bigint").alias("match_round"),
         "tournament_id", "season_id",
         F.coalesce(F.col("_ln_name"), F.concat(F.lit("tournament_"), F.col("tournament_id"))).alias("league_name"),
+        F.to_date("ingested_at").alias("ingested_date"),
+        "ingested_at",
         F.coalesce(vget(e, "$.homeTeam.id", "string"), F.lit("")).alias("home_team_id"),
         vget(e, "$.homeTeam.name", "string").alias("home_team_name"),
         F.coalesce(vget(e, "$.awayTeam.id", "string"), F.lit("")).alias("away_team_id"),
@@ -143,8 +145,6 @@ def flatten_matches(events: DataFrame, leagues: DataFrame) -> DataFrame:
         vget(e, "$.status.type", "string").alias("status"),
         vget(e, "$.homeScore.current", "bigint").alias("home_score"),
         vget(e, "$.awayScore.current", "bigint").alias("away_score"),
-        F.to_date("ingested_at").alias("ingested_date"),
-        "ingested_at",
     )
 
 

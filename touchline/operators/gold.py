@@ -260,12 +260,16 @@ def wage_history(raw: DataFrame) -> DataFrame:
     normalised player, club and league."""
     from pyspark.sql import Window
 
+    rows = _reported_wages(raw).distinct()
+    # Rows still tied after the ranking keys differ elsewhere; the whole row
+    # breaks the tie so a rerun gives the same ranks.
+    ties = [F.col(c).asc_nulls_first() for c in rows.columns]
     w = Window.partitionBy(norm("player_name"), norm("club_name"), F.col("league_name")).orderBy(
         F.col("ingested_date").desc_nulls_last(), F.col("wage_eur_weekly").desc_nulls_last(),
-        F.col("player_name").asc_nulls_last(),
+        F.col("player_name").asc_nulls_last(), *ties,
     )
     return (
-        _reported_wages(raw).distinct()
+        rows
         .withColumn("wage_eur_annual", annual_wage())
         .withColumn("snapshot_rank", F.row_number().over(w).cast("bigint"))
     )
