@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.gold import _wage_benchmark_measures, wage_benchmark_rows
 
-# HLL++ relative standard deviation: 2% relative error at 95% needs at most 1%.
-COVERAGE_RSD = 0.005
+# HLL++ relative standard deviation: 2% relative error at 95% needs at most
+# 1% (two standard deviations); Spark rounds this to 0.86%.
+COVERAGE_RSD = 0.01
 
 # Quantile summary accuracy: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.defaults import FOCAL_TEAM_ID, MIN_MINUTES
-from touchline.functions.common import latest, norm, round_half_up, safe_div
+from touchline.functions.common import latest, norm, round_half_up, row_number_within, safe_div
 from touchline.functions.lookups import checked_broadcast
 from touchline.operators.silver import _reported_wages, annual_wage
 
@@ -242,36 +242,25 @@ def squad_finances(club_squad: DataFrame) -> DataFrame:
 def valuation_history(raw: DataFrame) -> DataFrame:
     """Every valuation snapshot with a value, ranked newest first per player,
     club and season; exact repeats stay and take consecutive ranks."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("player_id", "club_id", "season_id").orderBy(
-        F.col("ingested_date").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()
+    rows = raw.filter(F.col("market_value_eur").isNotNull()).select(
+        "player_id", "name", "club_id", "club_name", "season_id", "market_value_eur", "ingested_date", "ingested_at"
     )
-    return (
-        raw.filter(F.col("market_value_eur").isNotNull())
-        .select("player_id", "name", "club_id", "club_name", "season_id", "market_value_eur", "ingested_date", "ingested_at")
-        .withColumn("snapshot_rank", F.row_number().over(w).cast("bigint"))
-        .drop("ingested_at")
+    ranked = row_number_within(
+        rows, ["player_id", "club_id", "season_id"],
+        [F.col("ingested_date").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()], "snapshot_rank",
     )
+    return ranked.drop("ingested_at")
 
 
 def wage_history(raw: DataFrame) -> DataFrame:
     """Distinct positive, non-loan wage snapshots ranked newest first per
     normalised player, club and league."""
-    from pyspark.sql import Window
-
-    rows = _reported_wages(raw).distinct()
-    # Rows still tied after the ranking keys differ elsewhere; the whole row
-    # breaks the tie so a rerun gives the same ranks.
-    ties = [F.col(c).asc_nulls_first() for c in rows.columns]
-    w = Window.partitionBy(norm("player_name"), norm("club_name"), F.col("league_name")).orderBy(
-        F.col("ingested_date").desc_nulls_last(), F.col("wage_eur_weekly").desc_nulls_last(),
-        F.col("player_name").asc_nulls_last(), *ties,
-    )
-    return (
-        rows
-        .withColumn("wage_eur_annual", annual_wage())
-        .withColumn("snapshot_rank", F.row_number().over(w).cast("bigint"))
+    rows = _reported_wages(raw).distinct().withColumn("wage_eur_annual", annual_wage())
+    return row_number_within(
+        rows, [norm("player_name"), norm("club_name"), F.col("league_name")],
+        [F.col("ingested_date").desc_nulls_last(), F.col("wage_eur_weekly").desc_nulls_last(),
+         F.col("player_name").asc_nulls_last()],
+        "snapshot_rank",
     )
 
 

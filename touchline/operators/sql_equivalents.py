@@ -264,7 +264,9 @@ SCOUTING_PLAYER_SEASON = f"WITH {_CTE_SCOUTING}\nSELECT * FROM scouting"
 VALUATION_HISTORY = (
     "SELECT player_id, name, club_id, club_name, season_id, market_value_eur, ingested_date, "
     "CAST(row_number() OVER (PARTITION BY player_id, club_id, season_id "
-    "ORDER BY ingested_date DESC NULLS LAST, ingested_at DESC NULLS LAST) AS BIGINT) AS snapshot_rank "
+    "ORDER BY ingested_date DESC NULLS LAST, ingested_at DESC NULLS LAST, player_id ASC NULLS FIRST, name ASC NULLS FIRST, "
+    "club_id ASC NULLS FIRST, club_name ASC NULLS FIRST, season_id ASC NULLS FIRST, market_value_eur ASC NULLS FIRST"
+    ") AS BIGINT) AS snapshot_rank "
     "FROM squad_snapshots WHERE market_value_eur IS NOT NULL"
 )
 
