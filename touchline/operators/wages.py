@@ -96,8 +96,11 @@ def fit_wage_model(training: DataFrame) -> WageModel:
     """Least squares of ln wage on ln value and position group (one-hot, last
     group alphabetically as reference), with no penalty."""
     train = training.filter(F.col("split") == "train") if "split" in training.columns else training
-    indexer = StringIndexer(inputCol="position_group", outputCol="_pg_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCol="_pg_idx", outputCol="_pg_vec", dropLast=True, handleInvalid="keep")
+    # Training rows always carry a group, so no slot is kept for unseen ones:
+    # that slot would make the groups collinear with the intercept.  Unseen
+    # groups are handled at scoring time by ``WageModel.effect``.
+    indexer = StringIndexer(inputCol="position_group", outputCol="_pg_idx", stringOrderType="alphabetAsc")
+    encoder = OneHotEncoder(inputCol="_pg_idx", outputCol="_pg_vec", dropLast=True)
     assembler = VectorAssembler(inputCols=["ln_value", "_pg_vec"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="ln_wage", solver="normal", regParam=0.0, maxIter=50)
     model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
