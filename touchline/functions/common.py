@@ -1,12 +1,12 @@
 """Shared column expressions.
 
-``latest`` is the top-one-per-key rule used by every silver table.  It is
-written as a grouped ``min`` over a struct of sort keys and payload rather than
-as a ``row_number`` window: the aggregate is combined map-side before the
-shuffle, so a key holding a large share of the rows (all shots without an id,
-for example) is reduced on every executor instead of being sorted in one task,
-and the result is fully deterministic because the whole row takes part in the
-comparison.
+``latest`` is the top-one-per-key rule used by every silver table: a
+``row_number`` window filtered to 1, which Spark executes as a partial top-1
+in every input partition before the shuffle, so a key holding a large share
+of the rows (all shots without an id, for example) is cut down on every
+executor instead of being sorted whole in one task.  Ties are broken by the
+whole row, so the pick is deterministic.  ``row_number_within`` numbers every
+row of a key (no limit) without sending a hot key to one task.
 """
 
 from __future__ import annotations
@@ -15,13 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 
 def norm(c: Column | str) -> Column:
@@ -53,69 +46,25 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.when(den.isNull() | (den == 0), F.lit(None)).otherwise(num.cast("double") / den.cast("double"))
 
 
-def _order_key(df: DataFrame, col: str, direction: str) -> list[Column]:
-    """Struct fields that sort ``col`` ascending in a ``min`` with NULLs last."""
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    flag = c.isNull()
-    if direction == "asc":
-        return [flag, c]
-    if isinstance(dtype, StringType):
-        raise ValueError("descending string keys need the max form")
-    return [flag, _negate(df, col)]
-
-
-def _max_key(df: DataFrame, col: str, direction: str) -> list[Column]:
-    """Struct fields that sort ``col`` first in a ``max`` with NULLs last."""
-    c = F.col(col)
-    flag = c.isNotNull()
-    if direction == "desc":
-        return [flag, c]
-    return [flag, _negate(df, col)]
-
-
-def _negate(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp"))
-    if isinstance(dtype, DateType):
-        return -F.unix_date(c)
-    if isinstance(dtype, BooleanType):
-        return ~c
-    return -c.cast("double")
-
-
 def latest(df: DataFrame, keys: Sequence[str | Column], order: Sequence[tuple[str, str]]) -> DataFrame:
     """Keep one row per ``keys``: the first under ``order`` (NULLs last).
 
     ``order`` is a list of ``(column, "asc" | "desc")``.  NULL keys form one
-    group.  Remaining ties are broken by the whole row, so the pick is stable.
-    Descending string keys cannot be negated; when one is present every key is
-    expressed for a ``max`` instead, which needs all string keys descending.
+    group.  Remaining ties are broken by the whole row, so the pick is the
+    same on every run and on every retry of a lost task.
+
+    Written as ``row_number() == 1``, which Spark plans as a partial
+    per-partition top-1 before the shuffle and a final one after it: a key
+    holding a large share of the rows reaches the shuffle as at most one row
+    per input partition.
     """
-    payload = [c for c in df.columns]
-    string_desc = [c for c, d in order if d == "desc" and isinstance(df.schema[c].dataType, StringType)]
-    string_asc = [c for c, d in order if d == "asc" and isinstance(df.schema[c].dataType, StringType)]
-    if string_desc and string_asc:
-        raise ValueError("latest: mixed string directions are not supported")
-    if string_desc:
-        fields = []
-        for c, d in order:
-            fields += _max_key(df, c, d)
-        pick = F.max
-    else:
-        fields = []
-        for c, d in order:
-            fields += _order_key(df, c, d)
-        pick = F.min
-    names = [f"_k{i}" for i in range(len(fields))]
-    ordered = F.struct(*[f.alias(n) for f, n in zip(fields, names)], *[F.col(c) for c in payload])
-    grouped = (
-        df.groupBy(*[(F.col(k) if isinstance(k, str) else k).alias(f"_g{i}") for i, k in enumerate(keys)])
-        .agg(pick(ordered).alias("_best"))
-    )
-    return grouped.select(*[F.col(f"_best.{c}").alias(c) for c in payload])
+    from pyspark.sql import Window
+
+    ordered = [c for c, _ in order]
+    spec = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last() for c, d in order]
+    spec += [F.col(c).asc_nulls_first() for c in df.columns if c not in ordered and _orderable(df.schema[c].dataType)]
+    w = Window.partitionBy(*[F.col(k) if isinstance(k, str) else k for k in keys]).orderBy(*spec)
+    return df.withColumn("_latest_rn", F.row_number().over(w)).filter(F.col("_latest_rn") == 1).drop("_latest_rn")
 
 
 def any_value_min(c: str) -> Column:
