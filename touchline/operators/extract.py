@@ -120,7 +120,7 @@ def cup_events(documents: DataFrame, cap: int = 50, since: int | None = None) ->
 
 
 def _league_names(leagues: DataFrame) -> DataFrame:
-    return checked_broadcast(leagues.select(F.col("tournament_id").alias("_ln_tid"), F.col("league_name").alias("_ln_name")).dropDuplicates(["_ln_tid"]))
+    return checked_broadcast(leagues.select(F.col("tournament_id").alias("_ln_tid"), F.col("league_name").alias("_ln_name")))
 
 
 def flatten_matches(events: DataFrame, leagues: DataFrame) -> DataFrame:

@@ -311,7 +311,7 @@ def dim_league(existing: DataFrame | None, matches: DataFrame, leagues: DataFram
         matches.filter(F.col("tournament_id").isNotNull()).select("tournament_id", "league_name", "dataset_source", "match_date", "match_id"),
         ["tournament_id"], [("match_date", "desc"), ("match_id", "desc")],
     )
-    countries = checked_broadcast(leagues.select(F.col("tournament_id").alias("_c_tid"), "country").dropDuplicates(["_c_tid"]))
+    countries = checked_broadcast(leagues.select(F.col("tournament_id").alias("_c_tid"), "country"))
     incoming = incoming.join(countries, incoming["tournament_id"] == countries["_c_tid"], "left").select(
         "tournament_id", "league_name", "dataset_source", "country"
     )

@@ -88,7 +88,7 @@ def ingest_wage_pages(spark: SparkSession, root: str, out_root: str | None = Non
     a data array are reported and the rest continue."""
     out_root = out_root or run_folder(spark, "ingest_wage_pages")
     docs = build.documents(spark, root)
-    leagues = build.raw(spark, root, "league_params").select(F.col("tournament_id").alias("_tid"), "league_name").dropDuplicates(["_tid"])
+    leagues = build.raw(spark, root, "league_params").select(F.col("tournament_id").alias("_tid"), "league_name")
     pages = extract.documents_of(docs, "wages").select(F.col("doc_id").alias("_doc"), "tournament_id", "ingested_at")
     rows = extract.extract_wages(docs)
     rows = rows.join(pages, rows["doc_id"] == pages["_doc"]).join(F.broadcast(leagues), F.col("tournament_id") == F.col("_tid"), "left")
