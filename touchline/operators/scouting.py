@@ -46,12 +46,12 @@ def latest_season_rows(df: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFra
     """
     qual = df.filter((F.col("total_minutes") >= min_minutes) & F.col("league_name").isNotNull())
     seasons = qual.groupBy(F.col("league_name").alias("_ls_league")).agg(
-        F.max(F.col("season_id").cast("bigint")).alias("_ls_season")
+        F.max(F.col("season_id").try_cast("bigint")).alias("_ls_season")
     )
     seasons = checked_broadcast(seasons)
     return qual.join(
         seasons,
-        (qual["league_name"] == seasons["_ls_league"]) & (qual["season_id"].cast("bigint") == seasons["_ls_season"]),
+        (qual["league_name"] == seasons["_ls_league"]) & (qual["season_id"].try_cast("bigint") == seasons["_ls_season"]),
     ).drop("_ls_league", "_ls_season")
 
 
@@ -340,6 +340,11 @@ def scouting_shortlist(
 def wage_coverage(scouting: DataFrame) -> DataFrame:
     """Rows and distinct players by wage source, per league and over all leagues."""
     src = F.coalesce(F.col("wage_source"), F.lit("none")).alias("wage_source")
-    per = scouting.groupBy("league_name", src).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("player_id").alias("players"))
-    total = scouting.groupBy(src).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("player_id").alias("players"))
-    return per.unionByName(total.select(F.lit("ALL").alias("league_name"), "wage_source", "rows", "players"))
+    # One pass with two grouping sets: (source, league) and (source) alone.
+    counted = scouting.rollup(src, "league_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("player_id").alias("players"), F.grouping_id().alias("_gid")
+    )
+    return counted.filter(F.col("_gid") <= 1).select(
+        F.when(F.col("_gid") == 1, F.lit("ALL")).otherwise(F.col("league_name")).alias("league_name"),
+        "wage_source", "rows", "players",
+    )

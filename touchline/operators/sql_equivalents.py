@@ -348,3 +348,96 @@ STATEMENTS = {
     "squad_finances": SQUAD_FINANCES,
     "current_squad": CURRENT_SQUAD,
 }
+
+# The focal club's match-feed team id.
+_FOCAL_TEAM = "1001"
+
+_CTE_TEAMS = (
+    f"bronze_teams AS ({_bronze('team_match_raw', False)}),\n"
+    f"silver_teams AS ({_latest('bronze_teams', _TEAM_COLS, 'match_id, team_id', 'ingested_at DESC NULLS LAST, side ASC NULLS LAST')})"
+)
+
+CLUB_MATCHES = (
+    f"WITH {_CTE_MATCHES},\n{_CTE_TEAMS},\n"
+    "own AS (SELECT *, home_team_id = '" + _FOCAL_TEAM + "' AS at_home FROM silver_matches "
+    "WHERE home_team_id = '" + _FOCAL_TEAM + "' OR away_team_id = '" + _FOCAL_TEAM + "'),\n"
+    "sides AS (SELECT match_id, match_date, tournament_id, season_id, league_name, "
+    "CASE WHEN at_home THEN 'home' ELSE 'away' END AS venue, "
+    "CASE WHEN at_home THEN away_team_name ELSE home_team_name END AS opponent, "
+    "CASE WHEN at_home THEN home_score ELSE away_score END AS goals_for, "
+    "CASE WHEN at_home THEN away_score ELSE home_score END AS goals_against FROM own)\n"
+    "SELECT s.*, CASE WHEN s.goals_for > s.goals_against THEN 'W' WHEN s.goals_for = s.goals_against THEN 'D' ELSE 'L' END AS result, "
+    "t.possession_pct, t.total_shots, t.shots_on_target, t.total_passes, t.accurate_passes, t.total_tackles, "
+    "t.interceptions, t.fouls, t.big_chances, t.corners "
+    "FROM sides s LEFT JOIN (SELECT * FROM silver_teams WHERE team_id = '" + _FOCAL_TEAM + "') t ON s.match_id = t.match_id"
+)
+
+DIM_TEAM = (
+    f"WITH {_CTE_MATCHES},\n"
+    "sides AS (SELECT home_team_id AS team_id, home_team_name AS team_name, match_date, match_id FROM silver_matches "
+    "UNION ALL SELECT away_team_id, away_team_name, match_date, match_id FROM silver_matches)\n"
+    "SELECT team_id, team_name FROM ("
+    + _latest("(SELECT * FROM sides WHERE team_id IS NOT NULL)", ["team_id", "team_name", "match_date", "match_id"], "team_id",
+              "match_date ASC NULLS LAST, match_id ASC NULLS LAST")
+    + ")"
+)
+
+DIM_LEAGUE = (
+    f"WITH {_CTE_MATCHES},\n"
+    "newest AS ("
+    + _latest("(SELECT tournament_id, league_name, dataset_source, match_date, match_id FROM silver_matches WHERE tournament_id IS NOT NULL)",
+              ["tournament_id", "league_name", "dataset_source", "match_date", "match_id"], "tournament_id",
+              "match_date DESC NULLS LAST, match_id DESC NULLS LAST")
+    + ")\nSELECT n.tournament_id, n.league_name, n.dataset_source, lp.country FROM newest n "
+    "LEFT JOIN league_params lp ON n.tournament_id = lp.tournament_id"
+)
+
+_LATEST_SEASON = (
+    "qualifying AS (SELECT * FROM {src} WHERE total_minutes >= 450 AND league_name IS NOT NULL),\n"
+    "seasons AS (SELECT league_name AS ls_league, max(TRY_CAST(season_id AS BIGINT)) AS ls_season FROM qualifying GROUP BY 1),\n"
+    "latest_rows AS (SELECT q.* FROM qualifying q JOIN seasons s ON q.league_name = s.ls_league "
+    "AND TRY_CAST(q.season_id AS BIGINT) = s.ls_season)"
+)
+
+FIT_CANDIDATES = (
+    f"WITH {_CTE_PLAYER_SEASON},\n" + _LATEST_SEASON.format(src="player_season") + "\n"
+    "SELECT DISTINCT player_name, team_name, league_name, season_id, position, avg_rating FROM latest_rows "
+    "WHERE league_name <> '1RFEF'"
+)
+
+SCOUTING_POOL = (
+    f"WITH {_CTE_SCOUTING},\n" + _LATEST_SEASON.format(src="scouting") + "\n"
+    "SELECT player_name, team_name, league_name, season_id, coalesce(tm_position, position) AS position, "
+    "position AS sofascore_position, avg_rating, age, nationality, market_value_eur FROM latest_rows"
+)
+
+FIT_SCORES = (
+    f"WITH {_CTE_PLAYER_SEASON},\n"
+    "parts AS (SELECT ps.player_id, ps.team_name, ps.league_name, ps.dataset_source, ps.tournament_id, ps.season_id, "
+    "CASE ps.position WHEN 'F' THEN 3.0 WHEN 'M' THEN 2.0 ELSE 1.0 END AS p_need, "
+    "least((coalesce(ps.goals_p90, 0.0) + coalesce(ps.assists_p90, 0.0)) * 3.0 "
+    "+ (CASE WHEN ps.avg_rating IS NULL OR ps.avg_rating = 0 THEN 6.5 ELSE ps.avg_rating END - 6.0) * 0.5, 4.0) AS p_output, "
+    "least((coalesce(lp.league_quality, 1.2) - 1.0) * 2.0, 2.0) AS p_league, "
+    "least(CAST(coalesce(ps.total_minutes, 0) AS DOUBLE) / 2000.0, 1.0) AS p_exp "
+    "FROM player_season ps LEFT JOIN league_params lp ON ps.tournament_id = lp.tournament_id)\n"
+    "SELECT player_id, team_name, league_name, dataset_source, tournament_id, season_id, "
+    f"{_round('p_need', 2)} AS need, {_round('p_output', 2)} AS output, {_round('p_league', 2)} AS league, "
+    f"{_round('p_exp', 2)} AS experience, {_round('least(p_need + p_output + p_league + p_exp, 10.0)', 1)} AS fit_score FROM parts"
+)
+
+WAGE_COVERAGE = (
+    f"WITH {_CTE_SCOUTING},\n"
+    "tagged AS (SELECT league_name, coalesce(wage_source, 'none') AS wage_source, player_id FROM scouting)\n"
+    "SELECT league_name, wage_source, count(*) AS rows, count(DISTINCT player_id) AS players FROM tagged GROUP BY ALL "
+    "UNION ALL SELECT 'ALL', wage_source, count(*), count(DISTINCT player_id) FROM tagged GROUP BY wage_source"
+)
+
+STATEMENTS.update({
+    "club_matches": CLUB_MATCHES,
+    "dim_team": DIM_TEAM,
+    "dim_league": DIM_LEAGUE,
+    "fit_candidates": FIT_CANDIDATES,
+    "scouting_pool": SCOUTING_POOL,
+    "fit_scores": FIT_SCORES,
+    "wage_coverage": WAGE_COVERAGE,
+})
