@@ -127,8 +127,8 @@ def match_rate_regressions(scouting: DataFrame, baseline: DataFrame, min_minutes
     j = rates.join(b, rates["league_name"] == b["_b_league"])
     drop = round_half_up(F.col("baseline_pct") - F.col("linked_pct"), 1)
     return (
-        j.select("league_name", "rows", "linked_pct", "baseline_pct", drop.alias("drop"))
-        .filter(F.col("drop") > tolerance)
+        j.filter(F.col("baseline_pct") - F.col("linked_pct") > tolerance)
+        .select("league_name", "rows", "linked_pct", "baseline_pct", drop.alias("drop"))
         .orderBy(F.col("drop").desc(), "league_name")
     )
 

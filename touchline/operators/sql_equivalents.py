@@ -441,3 +441,87 @@ STATEMENTS.update({
     "fit_scores": FIT_SCORES,
     "wage_coverage": WAGE_COVERAGE,
 })
+
+_AS_OF = "DATE '2026-08-01'"
+
+STALE_TABLES = (
+    "WITH newest AS ("
+    "SELECT 'fixtures_raw' AS table_name, max(ingested_date) AS newest_date FROM fixtures_raw "
+    "UNION ALL SELECT 'squad_snapshots', max(ingested_date) FROM squad_snapshots "
+    "UNION ALL SELECT 'wage_reports', max(ingested_date) FROM wage_reports "
+    "UNION ALL SELECT 'wage_estimates_raw', max(prediction_date) FROM wage_estimates_raw)\n"
+    f"SELECT table_name, newest_date, CAST({_AS_OF} - newest_date AS BIGINT) AS age_days, "
+    f"newest_date IS NULL OR {_AS_OF} - newest_date > 100 AS stale FROM newest"
+)
+
+MATCH_RATE_REGRESSIONS = (
+    f"WITH {_CTE_SCOUTING},\n"
+    "rates AS (SELECT league_name, count(*) AS rows, "
+    f"{_round('count(tm_player_id) * 100.0 / count(*)', 1)} AS linked_pct "
+    "FROM scouting WHERE total_minutes >= 450 GROUP BY league_name HAVING count(*) >= 20)\n"
+    f"SELECT r.league_name, r.rows, r.linked_pct, b.baseline_pct, {_round('b.baseline_pct - r.linked_pct', 1)} AS drop "
+    "FROM rates r JOIN link_baseline b ON r.league_name = b.league_name WHERE b.baseline_pct - r.linked_pct > 5"
+)
+
+WAGE_TRAINING_SET = (
+    f"WITH {_CTE_WAGES},\n"
+    "values_cut AS ("
+    + _latest(f"(SELECT *, {_norm('name')} AS vn, {_norm('club_name')} AS vc FROM squad_snapshots WHERE market_value_eur > 0)",
+              ["vn", "vc", "market_value_eur"], "vn, vc", "ingested_date DESC NULLS LAST, market_value_eur DESC NULLS LAST")
+    + ")\nSELECT DISTINCT ln(w.wage_eur_weekly) AS ln_wage, ln(v.market_value_eur) AS ln_value, w.position_group "
+    "FROM silver_wages w JOIN values_cut v "
+    f"ON {_norm('w.player_name')} = v.vn AND {_norm('w.club_name')} = v.vc "
+    "WHERE w.wage_eur_weekly > 0 AND w.position_group IS NOT NULL"
+)
+
+_CTE_RESOLVED_BODY = (
+    f"{_CTE_VALUATIONS},\n"
+    "team_keys AS (SELECT nk, lk, min(team_id) AS rid FROM ("
+    f"SELECT home_team_id AS team_id, {_norm('home_team_name')} AS nk, {_norm('league_name')} AS lk FROM silver_matches "
+    f"UNION ALL SELECT away_team_id, {_norm('away_team_name')}, {_norm('league_name')} FROM silver_matches) GROUP BY nk, lk),\n"
+    f"club_keys AS (SELECT {_norm('club_name')} AS nk, {_norm('league_name')} AS lk, min(club_id) AS rid FROM silver_values GROUP BY ALL),\n"
+    "resolved AS (SELECT a.*, t.rid AS resolved_team_id, c.rid AS resolved_club_id FROM club_aliases a "
+    f"LEFT JOIN team_keys t ON {_norm('a.sofascore_team_name')} = t.nk AND {_norm('a.league_name')} = t.lk "
+    f"LEFT JOIN club_keys c ON {_norm('a.tm_club_name')} = c.nk AND {_norm('a.league_name')} = c.lk)"
+)
+
+_CTE_RESOLVED = f"{_CTE_MATCHES},\n{_CTE_RESOLVED_BODY}"
+
+RESOLVE_CLUB_IDS = f"WITH {_CTE_RESOLVED}\nSELECT * FROM resolved"
+
+LINK_CANDIDATES = (
+    f"WITH {_CTE_PLAYERS},\n{_CTE_RESOLVED_BODY},\n"
+    "mf_names AS (SELECT player_id, min(player_name) AS nm FROM silver_players GROUP BY player_id),\n"
+    "mf_teams AS (SELECT DISTINCT player_id, team_id FROM silver_players WHERE team_id <> ''),\n"
+    "tm_names AS (SELECT player_id, min(name) AS nm FROM silver_values GROUP BY player_id),\n"
+    "tm_clubs AS (SELECT DISTINCT player_id, club_id FROM silver_values WHERE club_id <> ''),\n"
+    "links AS (SELECT DISTINCT resolved_team_id AS t, resolved_club_id AS c FROM resolved "
+    "WHERE resolved_team_id IS NOT NULL AND resolved_club_id IS NOT NULL)\n"
+    "SELECT DISTINCT mt.player_id AS sofascore_player_id, mn.nm AS sofascore_player_name, "
+    "tc.player_id AS tm_player_id, tn.nm AS tm_player_name "
+    "FROM mf_teams mt JOIN links l ON mt.team_id = l.t JOIN tm_clubs tc ON tc.club_id = l.c "
+    "JOIN mf_names mn ON mn.player_id = mt.player_id JOIN tm_names tn ON tn.player_id = tc.player_id"
+)
+
+INGEST_SUMMARY = (
+    "WITH fetched AS (SELECT match_id, ingested_at, bool_or(minutes_played IS NOT NULL OR total_passes IS NOT NULL "
+    "OR touches IS NOT NULL OR rating IS NOT NULL) AS has_stats, count(*) AS n FROM player_match_raw GROUP BY ALL),\n"
+    "runs AS (SELECT ingested_at FROM fixtures_raw UNION SELECT ingested_at FROM player_match_raw "
+    "UNION SELECT ingested_at FROM shots_raw UNION SELECT ingested_at FROM team_match_raw)\n"
+    "SELECT r.ingested_at, "
+    "coalesce((SELECT count(*) FROM fixtures_raw x WHERE x.ingested_at = r.ingested_at), 0) AS match_rows, "
+    "coalesce((SELECT count(*) FROM player_match_raw x WHERE x.ingested_at = r.ingested_at), 0) AS player_rows, "
+    "coalesce((SELECT count(*) FROM shots_raw x WHERE x.ingested_at = r.ingested_at), 0) AS shot_rows, "
+    "coalesce((SELECT count(*) FROM team_match_raw x WHERE x.ingested_at = r.ingested_at), 0) AS team_stat_rows, "
+    "coalesce((SELECT CAST(sum(n) AS BIGINT) FROM fetched f WHERE f.ingested_at = r.ingested_at AND NOT f.has_stats), 0) "
+    "AS dropped_player_rows FROM runs r"
+)
+
+STATEMENTS.update({
+    "stale_tables": STALE_TABLES,
+    "match_rate_regressions": MATCH_RATE_REGRESSIONS,
+    "wage_training_set": WAGE_TRAINING_SET,
+    "resolve_club_ids": RESOLVE_CLUB_IDS,
+    "link_candidates": LINK_CANDIDATES,
+    "ingest_summary": INGEST_SUMMARY,
+})
