@@ -48,7 +48,9 @@ def latest_season_rows(df: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFra
     seasons = qual.groupBy(F.col("league_name").alias("_ls_league")).agg(
         F.max(F.col("season_id").try_cast("bigint")).alias("_ls_season")
     )
-    seasons = checked_broadcast(seasons)
+    # One row per league, derived from the whole table: no hint, so the plan
+    # is not run twice to size it; adaptive execution broadcasts it once the
+    # shuffle has measured it small, and keeps a shuffled join otherwise.
     return qual.join(
         seasons,
         (qual["league_name"] == seasons["_ls_league"]) & (qual["season_id"].try_cast("bigint") == seasons["_ls_season"]),
@@ -209,7 +211,9 @@ def report_rows(
         (rows["league_name"] == bm["_b_league"]) & (rows["tournament_id"] == bm["_b_tid"])
         & (rows["season_id"] == bm["_b_season"]) & (rows["position"] == bm["_b_pos"])
     )
-    return rows.join(checked_broadcast(bm), cond, "left").drop("_b_league", "_b_tid", "_b_season", "_b_pos")
+    # The benchmarks are derived from the whole player table; adaptive
+    # execution picks the join once their size is measured.
+    return rows.join(bm, cond, "left").drop("_b_league", "_b_tid", "_b_season", "_b_pos")
 
 
 def scouting_reports(scouting: DataFrame, benchmarks: DataFrame, as_of: str, **lookup) -> DataFrame:
