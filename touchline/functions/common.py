@@ -36,6 +36,18 @@ def round_half_up(c: Column | str, digits: int) -> Column:
     return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5) + F.lit(1e-9)) / F.lit(scale) + F.lit(0.0)
 
 
+def round_half_up_sql(expr: str, digits: int) -> str:
+    """:func:`round_half_up` as SQL text, for plans built from expressions."""
+    scale = repr(float(10 ** digits))
+    x = f"CAST(({expr}) AS DOUBLE)"
+    return f"(signum({x}) * floor(abs({x}) * {scale} + 0.5 + 1e-9) / {scale} + 0.0)"
+
+
+def safe_div_sql(num: str, den: str) -> str:
+    """num / den as SQL text, NULL when den is 0 or NULL."""
+    return f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 THEN NULL ELSE CAST(({num}) AS DOUBLE) / CAST(({den}) AS DOUBLE) END)"
+
+
 def round_whole(c: Column | str) -> Column:
     """Round half away from zero to a whole number, as a double."""
     return round_half_up(c, 0)
@@ -58,13 +70,34 @@ def latest(df: DataFrame, keys: Sequence[str | Column], order: Sequence[tuple[st
     holding a large share of the rows reaches the shuffle as at most one row
     per input partition.
     """
-    from pyspark.sql import Window
-
+    fields = df.schema.fields
     ordered = [c for c, _ in order]
-    spec = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last() for c, d in order]
-    spec += [F.col(c).asc_nulls_first() for c in df.columns if c not in ordered and _orderable(df.schema[c].dataType)]
-    w = Window.partitionBy(*[F.col(k) if isinstance(k, str) else k for k in keys]).orderBy(*spec)
-    return df.withColumn("_latest_rn", F.row_number().over(w)).filter(F.col("_latest_rn") == 1).drop("_latest_rn")
+    key_names = []
+    extra = {}
+    for i, k in enumerate(keys):
+        if isinstance(k, str):
+            key_names.append(k)
+        else:
+            extra[f"_latest_k{i}"] = k
+            key_names.append(f"_latest_k{i}")
+    spec = [f"{quote(c)} {'DESC' if d == 'desc' else 'ASC'} NULLS LAST" for c, d in order]
+    spec += [f"{quote(f.name)} ASC NULLS FIRST" for f in fields if f.name not in ordered and _orderable(f.dataType)]
+    # The window is written as one SQL expression so that building the plan
+    # costs a single call into the JVM however wide the table is.
+    window = (
+        f"row_number() OVER (PARTITION BY {', '.join(quote(k) for k in key_names)} ORDER BY {', '.join(spec)})"
+    )
+    keyed = df.withColumns(extra) if extra else df
+    return (
+        keyed.withColumn("_latest_rn", F.expr(window))
+        .filter(F.col("_latest_rn") == 1)
+        .drop("_latest_rn", *extra.keys())
+    )
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def any_value_min(c: str) -> Column:

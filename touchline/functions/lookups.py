@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookups (leagues, aliases, centroids) are broadcast only when they are
-# proven to hold at most this many rows; larger ones take a shuffled join.
-LOOKUP_ROW_LIMIT = 200_000
 
+def checked_broadcast(df: DataFrame) -> DataFrame:
+    """Join ``df`` as a lookup, broadcast only when it is measured small.
 
-def checked_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table, which is then joined by shuffle instead.
+    No hint is added: Spark broadcasts a join side only when its size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` (file statistics at
+    planning time, or the measured shuffle output under adaptive execution)
+    and joins by shuffle otherwise.  This costs no extra pass over the data,
+    unlike counting the rows first.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.defaults import FOCAL_TEAM_ID, MIN_MINUTES
-from touchline.functions.common import latest, norm, round_half_up, row_number_within, safe_div
+from touchline.functions.common import (
+    latest,
+    norm,
+    round_half_up,
+    round_half_up_sql,
+    row_number_within,
+    safe_div,
+    safe_div_sql,
+)
 from touchline.functions.lookups import checked_broadcast
 from touchline.operators.silver import _reported_wages, annual_wage
 
@@ -37,43 +45,40 @@ def player_season_aggregates(rows: DataFrame) -> DataFrame:
 
     Split out so that incremental jobs can reuse the exact same measures.
     """
-    played = rows.filter(F.col("minutes_played") > 0)
+    played = rows.filter("minutes_played > 0")
     aggs = [
-        F.min("player_name").alias("player_name"),
-        F.min("position").alias("position"),
-        F.count_distinct("match_id").alias("matches"),
-        F.avg("rating").alias("_avg_rating"),
-        F.avg("expected_goals").alias("_avg_xg"),
+        "min(player_name) AS player_name", "min(position) AS position",
+        "count(DISTINCT match_id) AS matches", "avg(rating) AS _avg_rating", "avg(expected_goals) AS _avg_xg",
     ]
-    aggs += [F.sum(src).alias(out) for out, src in PLAYER_SEASON_SUMS]
-    aggs += [F.sum("accurate_long_balls").alias("_acc_long"), F.sum("accurate_crosses").alias("_acc_cross")]
-    return played.groupBy(*PLAYER_SEASON_KEYS).agg(*aggs)
+    aggs += [f"sum({src}) AS {out}" for out, src in PLAYER_SEASON_SUMS]
+    aggs += ["sum(accurate_long_balls) AS _acc_long", "sum(accurate_crosses) AS _acc_cross"]
+    return played.groupBy(*PLAYER_SEASON_KEYS).agg(*[F.expr(a) for a in aggs])
 
 
 def finish_player_season(agg: DataFrame) -> DataFrame:
     """Rates, percentages and rounding on top of the grouped sums."""
-    def pct(num: str, den):
-        return round_half_up(safe_div(F.col(num), den) * F.lit(100.0), 1)
+    def pct(num: str, den: str) -> str:
+        return round_half_up_sql(f"{safe_div_sql(num, den)} * 100.0", 1)
 
-    rates = {
-        out: round_half_up(safe_div(F.col(src), F.col("total_minutes")) * F.lit(90.0), digits)
+    rates = [
+        f"{round_half_up_sql(safe_div_sql(src, 'total_minutes') + ' * 90.0', digits)} AS {out}"
         for out, src, digits in PLAYER_SEASON_RATES
-    }
-    out = agg.select(
+    ]
+    # Written as SQL text: one call builds the whole projection.
+    return agg.selectExpr(
         *PLAYER_SEASON_KEYS, "player_name", "position", "matches",
-        round_half_up("_avg_rating", 2).alias("avg_rating"),
-        round_half_up("_avg_xg", 3).alias("avg_xg_per_match"),
-        *[F.col(o) for o, _ in PLAYER_SEASON_SUMS],
-        *[v.alias(k) for k, v in rates.items()],
-        pct("goals", F.col("shots")).alias("conversion_pct"),
-        pct("acc_passes", F.col("passes")).alias("pass_acc_pct"),
-        pct("_acc_long", F.col("long_balls")).alias("long_ball_acc_pct"),
-        pct("_acc_cross", F.col("crosses")).alias("cross_acc_pct"),
-        pct("tackles_won", F.col("tackles")).alias("tackle_win_pct"),
-        pct("aerials_won", F.col("aerials_won") + F.col("aerials_lost")).alias("aerial_win_pct"),
-        pct("duels_won", F.col("duels_won") + F.col("duels_lost")).alias("duel_win_pct"),
+        f"{round_half_up_sql('_avg_rating', 2)} AS avg_rating",
+        f"{round_half_up_sql('_avg_xg', 3)} AS avg_xg_per_match",
+        *[o for o, _ in PLAYER_SEASON_SUMS],
+        *rates,
+        f"{pct('goals', 'shots')} AS conversion_pct",
+        f"{pct('acc_passes', 'passes')} AS pass_acc_pct",
+        f"{pct('_acc_long', 'long_balls')} AS long_ball_acc_pct",
+        f"{pct('_acc_cross', 'crosses')} AS cross_acc_pct",
+        f"{pct('tackles_won', 'tackles')} AS tackle_win_pct",
+        f"{pct('aerials_won', 'aerials_won + aerials_lost')} AS aerial_win_pct",
+        f"{pct('duels_won', 'duels_won + duels_lost')} AS duel_win_pct",
     )
-    return out
 
 
 def player_season_stats(player_stats: DataFrame) -> DataFrame:
