@@ -525,3 +525,13 @@ STATEMENTS.update({
     "link_candidates": LINK_CANDIDATES,
     "ingest_summary": INGEST_SUMMARY,
 })
+
+SEASON_CATALOG = (
+    "WITH docs AS (SELECT tournament_id, body FROM feed_documents WHERE doc_kind = 'seasons'),\n"
+    "items AS (SELECT d.tournament_id, unnest(CAST(json_extract(d.body, '$.seasons') AS JSON[])) AS s FROM docs d)\n"
+    "SELECT DISTINCT i.tournament_id, coalesce(lp.league_name, 'tournament_' || i.tournament_id) AS league_name, "
+    "json_extract_string(i.s, '$.id') AS season_id, json_extract_string(i.s, '$.name') AS season_name "
+    "FROM items i LEFT JOIN league_params lp ON i.tournament_id = lp.tournament_id"
+)
+
+STATEMENTS["season_catalog"] = SEASON_CATALOG
