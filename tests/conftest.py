@@ -35,8 +35,7 @@ def small_root() -> str:
 
 @pytest.fixture(scope="session")
 def odd_root() -> str:
-    return os.path.join(os.path.dirname(os.path.normpath(data_dir())), "odd") if not os.path.isdir(
-        os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
+    return os.path.join(data_dir(), "odd")
 
 
 def _canon(v):
