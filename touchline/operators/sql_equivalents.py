@@ -535,3 +535,19 @@ SEASON_CATALOG = (
 )
 
 STATEMENTS["season_catalog"] = SEASON_CATALOG
+
+# A competition page's club link: slug, club id and anchor text.
+_CLUB_LINK = r'<a[^>]*href="/([^/"]+)/startseite/verein/(\d+)[^"]*"[^>]*>(.*?)</a>'
+
+EXTRACT_CLUBS = (
+    "WITH pages AS (SELECT doc_id, league_code, body FROM feed_documents WHERE doc_kind = 'competition'),\n"
+    f"links AS (SELECT doc_id, league_code, unnest(regexp_extract_all(body, '{_CLUB_LINK}', 0)) AS a, "
+    "generate_subscripts(regexp_extract_all(body, '" + _CLUB_LINK + "', 0), 1) AS pos FROM pages),\n"
+    "parts AS (SELECT doc_id, league_code, pos, "
+    f"regexp_extract(a, '{_CLUB_LINK}', 2) AS club_id, regexp_extract(a, '{_CLUB_LINK}', 1) AS club_slug, "
+    f"trim(regexp_replace(regexp_extract(a, '{_CLUB_LINK}', 3), '<[^>]*>', '', 'g')) AS club_name FROM links)\n"
+    "SELECT doc_id, league_code, club_id, club_slug, club_name FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY doc_id, club_id ORDER BY pos) AS rn_ FROM parts) WHERE rn_ = 1"
+)
+
+STATEMENTS["extract_clubs"] = EXTRACT_CLUBS
