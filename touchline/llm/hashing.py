@@ -114,3 +114,17 @@ def shingle_sets(texts: pa.Array, length: int, table: np.ndarray = SPACED) -> It
                 yield np.unique(hashes[a : b - length + 1])
             else:
                 yield windows(words.hashes[a:b], int(b - a)) if b > a else np.zeros(0, np.uint64)
+
+
+def word_starts(words: Words, table: np.ndarray, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in bytes: the places of the words that have it, and hashes of their beginnings."""
+    if not len(words.starts):
+        return
+    up, down = _powers(len(words.data))
+    values = table[words.data]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)])
+    sizes = np.add.reduceat((values != 0).astype(np.int64), words.starts)
+    for length in lengths:
+        places = np.flatnonzero(sizes >= length)
+        starts = words.starts[places]
+        yield places, _mix((sums[starts + length] - sums[starts]) * down[starts] + np.uint64(length))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from touchline.llm.storage import running_total, stored
+from touchline.llm.storage import running_total, small_or_shuffled, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Steps of the block permutations: primes, so that one of them shares no factor with a block count.
@@ -115,3 +115,17 @@ def mix_sources(
     )
     mixed = taken.alias("d").join(targets.alias("s"), F.expr("d.source <=> s.source"), "left")
     return mixed.select("d.doc_id", "d.source", "d.size", "s.source_size", "s.target", "d.taken"), slots
+
+
+def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
+    """The mix as whole documents: each appears about as often as its words are taken.
+
+    A document taken 1.3 times appears once or, by a hash of its id, twice, so
+    sources keep their targets.  Rows with equal ids share one figure.
+    """
+    taken, _ = mix_sources(documents, **settings)
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    times = taken.where("size > 0").groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("times"))
+    copies = times.select(F.col("doc_id").alias("taken_id"), F.floor(F.col("times") + share).cast("int").alias("copies")).where("copies > 0")
+    met = documents.join(small_or_shuffled(copies), F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return met.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*documents.columns)

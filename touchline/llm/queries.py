@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import archives, decontamination, mixing, secrets, sharding
+from touchline.llm import archives, credentials, decontamination, mixing, neighbours, page_text, quality, sharding, similarity, toxicity
 from touchline.llm.storage import read_table, shared_folder
 
 
@@ -35,13 +35,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def text_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Per document, counts and places of the credentials in its text."""
-    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    found = credentials.find_secrets(read_table(spark, root, "documents"))
     written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-    known = F.filter("spans", lambda s: s["kind"].isin(*secrets.KNOWN))
+    known = F.filter("spans", lambda s: s["kind"].isin(*credentials.KNOWN))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in secrets.KNOWN),
+        *(count(kind).alias(f"n_{kind}") for kind in credentials.KNOWN),
         F.sha2(written(known), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
@@ -59,3 +59,44 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def learnable(labels: DataFrame, parts: int, held_out: int) -> tuple[DataFrame, Column]:
+    """Labels to learn from, and the condition for ids whose labels are held out."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held_out
+    return labels.where(~part), part
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score; a quarter of the labels is held out of the fit."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    labels, held_out = learnable(read_table(spark, root, "labels"), 4, 2)
+    score = quality.quality_score(F.col("text"), quality.fit_quality(documents, labels))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; a third of the labels is held out of the fit."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    labels, held_out = learnable(read_table(spark, root, "labels"), 3, 1)
+    score = toxicity.toxicity_score(F.col("text"), toxicity.fit_toxicity(documents, labels))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text."""
+    texts = read_table(spark, root, "pages").select("page_id", "url", page_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of similar documents."""
+    return similarity.similar_documents(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest vectors for every twentieth id."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

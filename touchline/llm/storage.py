@@ -60,3 +60,8 @@ def running_total(
     joined = counted.join(offsets, same, "left")
     kept = [counted[c] for c in df.columns if c not in ("_part", "_size")]
     return joined.select(*kept, (F.col("_inside") + F.col("_offset")).alias(out))
+
+
+def small_or_shuffled(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` with a broadcast hint if it is counted to be small, else as it is, for a shuffled join."""
+    return F.broadcast(df) if df.count() <= most_rows else df
