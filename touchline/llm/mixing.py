@@ -109,7 +109,8 @@ def mix_sources(
     pieces = placed.withColumn("block", F.explode_outer(held)).withColumn(
         "words", F.least(end, (F.col("block") + 1) * block_words) - F.greatest(first, F.col("block") * block_words)
     )
-    met = pieces.alias("p").join(times.alias("t"), F.expr("p.source <=> t.source and p.block = t.block"), "left")
+    # Spark takes exploded slots for a small table; they grow with the mix, so both sides are shuffled.
+    met = pieces.alias("p").join(times.alias("t").hint("merge"), F.expr("p.source <=> t.source and p.block = t.block"), "left")
     taken = met.groupBy("p.row", "p.doc_id", "p.source", "p.size").agg(
         F.coalesce(F.sum(F.col("p.words") * F.col("t.times")), F.lit(0)).cast("long").alias("taken")
     )
