@@ -5,14 +5,16 @@ link when the Jaccard similarity of their sets is at least 0.8.  The join is
 exact and returns the classes that links form, not all pairs:
 
 1. Equal sets are one node.
-2. Sets that share a pair of minimum hashes are compared with one of their
-   number.  The links found partition similar sets into groups.
+2. Sets that share a pair of minimum hashes are compared with a few of their
+   number.  Those at least half alike form the groups; those that link are
+   already known to be of one class.
 3. The token-group matrix holds, for each group, the union of the rarest fifth
    of its members' shingles.  Two linked sets share at least one of these, and
    most share many, so counting a set's shingles in a group's union bounds the
    overlap with every member at once.
-4. Only groups that reach the bound are opened: the set is compared with their
-   members until one links, in blocks of bounded size.
+4. Only groups that reach the bound are opened, in blocks of bounded size: the
+   set is compared with their members, and one link to each class is kept.  A
+   group that holds several classes is opened to its own members too.
 
 Tokens that occur in one group only, nearly all of them, are gone after the
 first step of the matrix.  A passage that many documents share comes last in
@@ -47,6 +49,8 @@ ORDERS = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0x165667B19E3779F9, 0x27D4E
 COMMON = 5
 #: Members and queries of a group that one task compares at once.
 MEMBERS, QUERIES = 256, 1024
+#: Sets of a first group that all others in it are compared with.
+LEADERS = 12
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -139,16 +143,17 @@ def whole_sets(documents: DataFrame, sets: DataFrame, wanted: DataFrame) -> Data
     return stored(texts.select("text").mapInArrow(read, schema).dropDuplicates(["set_id"]), "shingles")
 
 
-def _links(rows: pa.Table) -> pa.Table:
-    """For each query, one member of its block whose set is similar, if there is any."""
+def _links(rows: pa.Table, least: int) -> pa.Table:
+    """For each query, one link to every other class in its block that is similar by ``least`` per cent."""
     members, queries = rows.filter(rows["member"]), rows.filter(pc.invert(rows["member"]))
-    found: list[tuple[int, int]] = []
+    found: list[tuple[int, int, bool]] = []
     blocks: dict[int, list[int]] = {}
     for row, block in enumerate(members["block"].to_pylist()):
         blocks.setdefault(block, []).append(row)
     wanted: dict[int, list[int]] = {}
     for row, block in enumerate(queries["block"].to_pylist()):
         wanted.setdefault(block, []).append(row)
+    names, classes, own_class = members["set_id"].to_numpy(), members["class"].to_numpy(), queries["class"].to_numpy()
     asked, held = queries["tokens"].combine_chunks(), members["tokens"].combine_chunks()
     for block, rows in blocks.items():
         sets = [held[r].values.to_numpy() for r in rows]
@@ -162,14 +167,18 @@ def _links(rows: pa.Table) -> pa.Table:
             spans = end - first
             places = np.repeat(first - np.concatenate([[0], np.cumsum(spans)[:-1]]), spans) + np.arange(spans.sum())
             overlap = np.bincount(owners[places], minlength=len(sets))
-            similar = np.flatnonzero(100 * overlap >= 80 * (len(own) + sizes - overlap))
-            if len(similar):
-                found.append((queries["set_id"][q].as_py(), members["set_id"][rows[similar[0]]].as_py()))
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+            union = len(own) + sizes - overlap
+            similar = np.flatnonzero((100 * overlap >= least * union) & (classes[rows] != own_class[q]))
+            similar = similar[np.argsort(-overlap[similar] / union[similar], kind="stable")]
+            _, first = np.unique(classes[rows][similar], return_index=True)
+            name = queries["set_id"][q].as_py()
+            found += [(name, int(names[rows[i]]), bool(100 * overlap[i] >= 80 * union[i])) for i in similar[first]]
+    columns = list(zip(*found, strict=True)) or [[], [], []]
+    return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64()), "linked": pa.array(columns[2], pa.bool_())})
 
 
-def open_groups(queries: DataFrame, members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Compare queries (set_id, grp) with members (set_id, grp) of the same group: one link (a, b) per block that has any.
+def open_groups(queries: DataFrame, members: DataFrame, shingles: DataFrame, least: int = 80) -> DataFrame:
+    """Compare queries with members (set_id, grp, class) of the same group: (a, b, linked) for sets alike by ``least`` per cent.
 
     Large groups are cut into blocks of members, and their queries into blocks
     as well, so a task holds a bounded part of any group.
@@ -184,23 +193,30 @@ def open_groups(queries: DataFrame, members: DataFrame, shingles: DataFrame) ->
     held = members.join(parts, "grp").withColumn("m", part("member_parts")).withColumn("q", every("query_parts"))
     tasks = max(1, queries.count() // 1000)
     block = F.xxhash64("grp", "q", "m")
-    sides = asked.select("set_id", block.alias("block"), F.lit(False).alias("member")).union(
-        held.select("set_id", block.alias("block"), F.lit(True).alias("member"))
+    sides = asked.select("set_id", "class", block.alias("block"), F.lit(False).alias("member")).union(
+        held.select("set_id", "class", block.alias("block"), F.lit(True).alias("member"))
     )
     whole = sides.withColumn("task", F.pmod("block", F.lit(tasks))).join(shingles.select("set_id", "tokens"), "set_id")
-    return whole.groupBy("task").applyInArrow(_links, "a long, b long")
+    return whole.groupBy("task").applyInArrow(lambda rows: _links(rows, least), "a long, b long, linked boolean")
 
 
 def first_groups(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between sets that share a grouping key and the smallest set with that key."""
-    keyed = sets.where("set_id is not null").select("set_id", F.explode("keys").alias("grp")).distinct()
-    leaders = keyed.groupBy("grp").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1").select("grp", "leader")
-    asked = keyed.join(leaders, "grp").where("set_id != leader")
-    # The same two sets may meet under several keys.
-    asked = stored(asked.groupBy("set_id", "leader").agg(F.min("grp").alias("grp")), "first-pairs")
-    members = asked.select("grp", F.col("leader").alias("set_id")).distinct()
+    """Sets at least half alike, among those that share a grouping key and a few sets with that key.
+
+    Copies that all differ from each other may be too far from one of them, but
+    hardly from each of the ``LEADERS``.
+    """
+    keyed = stored(sets.where("set_id is not null").select("set_id", F.explode("keys").alias("grp")).distinct(), "group-keys")
+    place = F.row_number().over(Window.partitionBy("grp").orderBy("set_id"))
+    leaders = keyed.withColumn("place", place).where(F.col("place") <= LEADERS)
+    shared = leaders.groupBy("grp").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1").select("grp", "leader")
+    # The same sets may meet under several keys; the first one is enough.
+    asked = keyed.join(shared, "grp").groupBy("set_id", "leader").agg(F.min("grp").alias("grp")).select("set_id", "grp")
+    asked = stored(asked, "first-pairs")
+    members = leaders.join(asked.select("grp").distinct(), "grp", "left_semi").select("set_id", "grp")
     shingles = whole_sets(documents, sets, asked.select("set_id").union(members.select("set_id")))
-    return open_groups(asked.select("set_id", "grp"), members, shingles)
+    alone = F.col("set_id").alias("class")
+    return open_groups(asked.select("*", alone), members.select("*", alone), shingles, least=50)
 
 
 def _least_shared(size: Column, other: Column) -> Column:
@@ -213,9 +229,9 @@ def _least_shared(size: Column, other: Column) -> Column:
 
 
 def further_links(documents: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All links that are missing between the groups (set_id, grp), found through the token-group matrix."""
-    rare = rare_shingles(documents, common_shingles(sets)).join(groups, "set_id", "left")
-    rare = rare.select("set_id", F.coalesce("grp", "set_id").alias("grp"), "size", F.explode("tokens").alias("token"))
+    """Links between the classes of ``groups`` (set_id, grp, class), found through the token-group matrix."""
+    rare = rare_shingles(documents, common_shingles(sets)).join(groups.select("set_id", "grp"), "set_id")
+    rare = rare.select("set_id", "grp", "size", F.explode("tokens").alias("token"))
     same = Window.partitionBy("token")
     between = rare.withColumns({"least": F.min("grp").over(same), "most": F.max("grp").over(same)}).where("least < most")
     between = stored(between.select("set_id", "grp", "size", "token"), "shared-shingles")
@@ -228,9 +244,14 @@ def further_links(documents: DataFrame, sets: DataFrame, groups: DataFrame) -> D
     )
     # The bound is lowest at one of the ends of the members' sizes.
     ends = (F.greatest("least", F.ceil(F.col("size") * 0.8 - 1e-6)), F.least("most", F.floor(F.col("size") * 1.25 + 1e-6)))
-    asked = stored(bound.where(F.col("shared") >= F.least(*(_least_shared(F.col("size"), end) for end in ends))).select("set_id", "grp"), "open-groups")
-    members = between.select("set_id", "grp").distinct().join(asked.select("grp").distinct(), "grp", "left_semi")
-    members = stored(members, "open-members")
+    reached = F.col("shared") >= F.least(*(_least_shared(F.col("size"), end) for end in ends))
+    across = bound.where(reached).select("set_id", "grp")
+
+    # Within a group of several classes, all but the largest class ask.
+    classes = groups.groupBy("grp", "class").agg(F.count("*").alias("n")).groupBy("grp").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("n"))
+    within = groups.join(classes.where("n > 1"), "grp").where("class != main").select("set_id", "grp")
+    asked = stored(across.union(within).join(groups.select("set_id", "class"), "set_id"), "open-groups")
+    members = stored(groups.join(asked.select("grp").distinct(), "grp", "left_semi"), "open-members")
     shingles = whole_sets(documents, sets, asked.select("set_id").union(members.select("set_id")))
     return open_groups(asked, members, shingles)
 
@@ -239,8 +260,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id in its class of linked documents."""
     sets = stored(document_sets(documents), "document-sets")
     first = stored(first_groups(documents, sets), "first-links")
-    groups = components(first).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
-    links = first.unionByName(further_links(documents, sets, groups))
+    grouped = components(first).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
+    linked = components(first.where("linked")).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
+    distinct = sets.where("set_id is not null").select("set_id").distinct()
+    groups = distinct.join(grouped, "set_id", "left").join(linked, "set_id", "left")
+    groups = stored(groups.select("set_id", F.coalesce("grp", "set_id").alias("grp"), F.coalesce("class", "set_id").alias("class")), "groups")
+    links = first.union(further_links(documents, sets, groups)).where("linked")
     classes = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
     # An empty set is in a class of its own.
     placed = sets.join(classes, "set_id", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class", "set_id").alias("class"))
