@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from touchline.functions.common import latest, round_half_up, row_number_within
+from touchline.functions.common import latest, round_half_up, row_number_within, utc_date
 
 
 def test_round_half_up_ties_and_signs(spark):
@@ -26,21 +26,26 @@ def test_latest_picks_newest_and_ignores_input_order(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, got), key=str)
 
 
-def test_row_number_within_spreads_a_hot_key(spark):
+def test_row_number_within_equals_a_plain_window(spark):
     rnd = random.Random(3)
     rows = [("hot", rnd.randint(0, 50), rnd.choice(["p", "q", None])) for _ in range(6000)]
     rows += [(f"k{i % 40}", rnd.randint(0, 5), "r") for i in range(400)]
     rows += [(None, rnd.randint(0, 5), "n") for _ in range(30)]
     rows += [("hot", 7, "p")] * 5  # exact repeats take consecutive numbers
     df = spark.createDataFrame(rows, "k string, t int, v string")
-    order = [F.col("t").desc_nulls_last()]
-    got = row_number_within(df, ["k"], order, "rn", partitions=8)
+    got = row_number_within(df, ["k"], "t", [], "rn")
     w = Window.partitionBy("k").orderBy(F.col("t").desc_nulls_last(), F.col("k").asc_nulls_first(),
                                         F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first())
     want = df.withColumn("rn", F.row_number().over(w).cast("bigint"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    spread = (
-        df.repartitionByRange(8, F.col("k").asc_nulls_first(), *order)
-        .filter(F.col("k") == "hot").select(F.spark_partition_id()).distinct().count()
-    )
-    assert spread > 1
+
+
+def test_utc_dates_do_not_follow_the_session(spark):
+    times = spark.sql("SELECT timestamp_seconds(1735689600) AS t UNION ALL SELECT timestamp_seconds(1735689599) UNION ALL SELECT NULL")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("Asia/Tokyo", "America/Lima"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert [str(r[0]) for r in times.select(utc_date(F.col("t"))).collect()] == ["2025-01-01", "2024-12-31", "None"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -3,10 +3,12 @@ checkpoint adds nothing."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from touchline.plans import build, jobs
+from touchline.sources import sinks
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -39,3 +41,45 @@ def test_ingest_stream_equals_batch_and_resumes(spark, small_root, tmp_path):
     want = batch.filter(F.col("match_date") >= F.date_sub(F.to_date(F.lit(as_of)), 400))
     assert len(rows_first) > 0
     assert_same_rows(first.select(*want.columns), [r.asDict() for r in want.collect()])
+
+
+@pytest.fixture
+def arriving(spark, small_root, tmp_path):
+    """A copy of the tables whose streamed ones are folders; ``land`` moves part of their rows in, last ones first."""
+    root = tmp_path / "tables"
+
+    def land(part: int, *tables: str) -> None:
+        for table in tables:
+            rows = spark.read.parquet(f"{small_root}/{table}.parquet")
+            share = F.pmod(F.xxhash64(*rows.columns), F.lit(3))
+            rows.where(share == part).repartition(2).write.mode("append").parquet(str(root / f"{table}.parquet"))
+
+    spark.read.parquet(f"{small_root}/league_params.parquet").write.parquet(str(root / "league_params.parquet"))
+    return str(root), land
+
+
+def test_rows_that_land_after_a_stop_count(spark, arriving, tmp_path):
+    root, land = arriving
+    for part in (2, 0, 1):
+        land(part, "player_match_raw", "fixtures_raw")
+        stats = stream_jobs.stream_player_season_stats(spark, root, str(tmp_path / "ps"), files_per_batch=1)
+        silver = stream_jobs.upsert_latest_stream(spark, root, str(tmp_path / "up"))
+    for got, want in ((stats, build.player_season_stats(spark, root)), (silver, build.latest_player_stats(spark, root))):
+        assert got.count() > 0
+        assert_same_rows(got.select(*want.columns), [r.asDict() for r in want.collect()])
+
+
+def test_details_may_land_before_their_match(spark, small_root, tmp_path):
+    docs = spark.read.parquet(f"{small_root}/feed_documents.parquet")
+    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    spark.read.parquet(f"{small_root}/league_params.parquet").write.parquet(f"{root}/league_params.parquet")
+    details = F.col("doc_kind").isin("lineups", "statistics", "shotmap")
+    for part in (details, ~details):
+        docs.where(part).write.mode("append").parquet(f"{root}/feed_documents.parquet")
+        stream_jobs.ingest_match_stream(spark, root, out, as_of="2026-07-01", days=4000)
+    whole = str(tmp_path / "whole")
+    stream_jobs.ingest_match_stream(spark, small_root, whole, as_of="2026-07-01", days=4000)
+    for table in ("player_match_raw", "team_match_raw", "shots_raw"):
+        got, want = (sinks.read_runs(spark, f"{folder}/{table}").drop("run_id") for folder in (out, whole))
+        assert want.count() > 0
+        assert_same_rows(got.select(*want.columns), [r.asDict() for r in want.collect()])

@@ -111,83 +111,28 @@ def _orderable(dtype) -> bool:
     return not isinstance(dtype, (ArrayType, MapType, StructType))
 
 
-def _number_runs(key_names: list[str]):
-    """Per sorted partition: 1-based position of each row within its key's run.
+def utc_date(at: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
 
-    Runs continue across Arrow batches; NULL keys equal each other.
-    """
-    import pandas as pd
-
-    def same_key(a, b) -> bool:
-        return all((x is None or x != x) and (y is None or y != y) or x == y for x, y in zip(a, b))
-
-    def number(batches):
-        prev_key, prev_count = None, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pdf.assign(_rlocal=pd.Series([], dtype="int64"))
-                continue
-            same = pd.Series(True, index=pdf.index)
-            for k in key_names:
-                col, shifted = pdf[k], pdf[k].shift()
-                same &= (col == shifted) | (col.isna() & shifted.isna())
-            first = tuple(pdf[k].iloc[0] for k in key_names)
-            continues = prev_key is not None and same_key(first, prev_key)
-            same.iloc[0] = continues
-            run = (~same).cumsum()
-            local = pdf.groupby(run).cumcount().astype("int64") + 1
-            if continues:
-                local = local + (run == 0).astype("int64") * prev_count
-            prev_key = tuple(pdf[k].iloc[-1] for k in key_names)
-            prev_count = int(local.iloc[-1])
-            yield pdf.assign(_rlocal=local.values)
-
-    return number
-
-
-def row_number_within(
-    df: DataFrame,
-    keys: Sequence[str | Column],
-    order: Sequence[Column],
-    name: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """``row_number() over (partition by keys order by order)`` that never
-    sends one key's rows to a single task.
-
-    Rows are range-partitioned on (keys, order, whole row), so a key holding a
-    large share of the table is spread over consecutive partitions; each
-    partition numbers its sorted runs locally, and keys that span partitions
-    add the counts of their earlier partitions.  Those spanning keys number at
-    most twice the partition count, so their offsets are broadcast by proof.
+
+def row_number_within(df: DataFrame, keys: Sequence[str | Column], day: str, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of each key by ``day``, newest first, then by ``order``.
+
+    Rows are counted per key and day; running totals over these counts give
+    each day its first number, and a window numbers the rows within one day.
+    So a key that holds a large share of the table is spread over its days.
     Remaining ties are broken by the whole row, so the numbering is stable.
     """
     from pyspark.sql import Window
-    from pyspark.sql.types import LongType, StructField, StructType
 
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_names = [f"_rk{i}" for i in range(len(keys))]
-    base = df.withColumns({kn: (F.col(k) if isinstance(k, str) else k) for kn, k in zip(key_names, keys)})
+    names = [f"_key{i}" for i in range(len(keys))]
+    keyed = df.withColumns({n: (F.col(k) if isinstance(k, str) else k) for n, k in zip(names, keys)}).withColumn("_day", F.col(day))
+    counts = keyed.groupBy(*names, "_day").agg(F.count(F.lit(1)).alias("_rows"))
+    newer = Window.partitionBy(*names).orderBy(F.col("_day").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(newer), F.lit(0)))
     ties = [F.col(c).asc_nulls_first() for c in df.columns if _orderable(df.schema[c].dataType)]
-    sort = [F.col(k).asc_nulls_first() for k in key_names] + list(order) + ties
-    ranged = base.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-
-    schema = StructType(list(base.schema.fields) + [StructField("_rlocal", LongType(), False)])
-    numbered = ranged.mapInPandas(_number_runs(key_names), schema).withColumn("_rpid", F.spark_partition_id())
-
-    counts = ranged.groupBy(F.spark_partition_id().alias("_rpid"), *key_names).agg(F.count(F.lit(1)).alias("_rc"))
-    spanning = counts.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_np")).filter(F.col("_np") > 1)
-    span_counts = counts.join(
-        spanning.select(*[F.col(k).alias(f"_s{k}") for k in key_names]),
-        [counts[k].eqNullSafe(F.col(f"_s{k}")) for k in key_names], "left_semi",
-    )
-    before = Window.partitionBy(*key_names).orderBy("_rpid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = span_counts.select(
-        F.col("_rpid").alias("_opid"), *[F.col(k).alias(f"_o{k}") for k in key_names],
-        F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_roff"),
-    )
-    cond = [numbered["_rpid"] == F.col("_opid")] + [numbered[k].eqNullSafe(F.col(f"_o{k}")) for k in key_names]
-    joined = numbered.join(F.broadcast(offsets), cond, "left")
-    rank = (F.col("_rlocal") + F.coalesce(F.col("_roff"), F.lit(0))).cast("bigint")
-    return joined.select(*[F.col(c) for c in df.columns], rank.alias(name))
+    within = F.row_number().over(Window.partitionBy(*names, "_day").orderBy(*order, *ties))
+    a, b = keyed.withColumn("_within", within).alias("a"), before.alias("b")
+    same = F.expr(" and ".join(f"a.{n} <=> b.{n}" for n in [*names, "_day"]))
+    return a.join(b, same).select(*[F.col(f"a.{c}") for c in df.columns], (F.col("_within") + F.col("_before")).cast("bigint").alias(name))

@@ -15,13 +15,12 @@ from touchline.defaults import (
     FOCAL_CLUB_TEXT,
     MATCH_PLACEHOLDER_RENAMES,
 )
-from touchline.functions.lookups import checked_broadcast
 
 
 def _tag_and_rename(raw: DataFrame, leagues: DataFrame, always: list[str], placeholders: dict[str, str]) -> DataFrame:
     # The league table holds each tournament id once, so the lookup needs no
     # deduplication (and no shuffle) before it is broadcast.
-    names = checked_broadcast(
+    names = (
         leagues.select(F.col("tournament_id").alias("_lp_tid"), F.col("league_name").alias("_lp_name"))
     )
     joined = raw.join(names, raw["tournament_id"] == names["_lp_tid"], "left")

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.common import latest, round_half_up
-from touchline.functions.lookups import checked_broadcast
+from touchline.functions.common import latest, round_half_up, utc_date
 from touchline.sources.schemas import PLAYER_DOUBLE_STATS, PLAYER_LONG_STATS, TEAM_STATS
 
 
@@ -120,7 +119,7 @@ def cup_events(documents: DataFrame, cap: int = 50, since: int | None = None) ->
 
 
 def _league_names(leagues: DataFrame) -> DataFrame:
-    return checked_broadcast(leagues.select(F.col("tournament_id").alias("_ln_tid"), F.col("league_name").alias("_ln_name")))
+    return leagues.select(F.col("tournament_id").alias("_ln_tid"), F.col("league_name").alias("_ln_name"))
 
 
 def flatten_matches(events: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -132,11 +131,11 @@ def flatten_matches(events: DataFrame, leagues: DataFrame) -> DataFrame:
     j = events.join(names, events["tournament_id"] == names["_ln_tid"], "left")
     return j.select(
         vget(e, "$.id", "string").alias("match_id"),
-        F.when(F.coalesce(start, F.lit(0)) == 0, F.lit(None)).otherwise(F.to_date(F.timestamp_seconds(start))).alias("match_date"),
+        F.when(F.coalesce(start, F.lit(0)) == 0, F.lit(None)).otherwise(utc_date(F.timestamp_seconds(start))).alias("match_date"),
         vget(e, "$.roundInfo.round", "bigint").alias("match_round"),
         "tournament_id", "season_id",
         F.coalesce(F.col("_ln_name"), F.concat(F.lit("tournament_"), F.col("tournament_id"))).alias("league_name"),
-        F.to_date("ingested_at").alias("ingested_date"),
+        utc_date(F.col("ingested_at")).alias("ingested_date"),
         "ingested_at",
         F.coalesce(vget(e, "$.homeTeam.id", "string"), F.lit("")).alias("home_team_id"),
         vget(e, "$.homeTeam.name", "string").alias("home_team_name"),
@@ -174,7 +173,7 @@ def context_out() -> list:
     return [
         "match_id", F.col("_mc_match_date").alias("match_date"), F.col("_mc_match_round").alias("match_round"),
         "tournament_id", "season_id", F.col("_mc_league_name").alias("league_name"),
-        F.to_date("ingested_at").alias("ingested_date"), "ingested_at",
+        utc_date(F.col("ingested_at")).alias("ingested_date"), "ingested_at",
     ]
 
 # Player column -> lineup statistics key.

@@ -15,7 +15,6 @@ from touchline.functions.common import (
     safe_div,
     safe_div_sql,
 )
-from touchline.functions.lookups import checked_broadcast
 from touchline.operators.silver import _reported_wages, annual_wage
 
 PLAYER_SEASON_KEYS = ["player_id", "team_name", "league_name", "dataset_source", "tournament_id", "season_id"]
@@ -48,7 +47,7 @@ def player_season_aggregates(rows: DataFrame) -> DataFrame:
     played = rows.filter("minutes_played > 0")
     aggs = [
         "min(player_name) AS player_name", "min(position) AS position",
-        "count(DISTINCT match_id) AS matches", "avg(rating) AS _avg_rating", "avg(expected_goals) AS _avg_xg",
+        "count(match_id) AS matches", "avg(rating) AS _avg_rating", "avg(expected_goals) AS _avg_xg",
     ]
     aggs += [f"sum({src}) AS {out}" for out, src in PLAYER_SEASON_SUMS]
     aggs += ["sum(accurate_long_balls) AS _acc_long", "sum(accurate_crosses) AS _acc_cross"]
@@ -105,7 +104,7 @@ def team_season_stats(team_stats: DataFrame) -> DataFrame:
     win share a mean of per-match ratios."""
     aerial = F.when(F.col("total_aerial_duels") > 0, F.col("aerial_duels_won") * F.lit(100.0) / F.col("total_aerial_duels"))
     agg = team_stats.groupBy(*TEAM_SEASON_KEYS).agg(
-        F.count_distinct("match_id").alias("matches"),
+        F.count("match_id").alias("matches"),
         *[F.avg(c).alias(f"_m_{o}") for o, c, _ in TEAM_MEANS],
         F.avg("accurate_passes").alias("_acc"), F.avg("total_passes").alias("_tot"),
         F.avg(aerial).alias("_aer"),
@@ -200,7 +199,7 @@ def scouting_player_season(
     base_cols = player_season.columns
     ps = player_season.withColumns({"_team_k": norm("team_name"), "_league_k": norm("league_name"), "_name_k": norm("player_name")})
 
-    al = checked_broadcast(aliases.select(
+    al = (aliases.select(
         norm("sofascore_team_name").alias("_al_team"), norm("league_name").alias("_al_league"),
         F.col("tm_club_name"),
     ))
@@ -251,8 +250,7 @@ def valuation_history(raw: DataFrame) -> DataFrame:
         "player_id", "name", "club_id", "club_name", "season_id", "market_value_eur", "ingested_date", "ingested_at"
     )
     ranked = row_number_within(
-        rows, ["player_id", "club_id", "season_id"],
-        [F.col("ingested_date").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()], "snapshot_rank",
+        rows, ["player_id", "club_id", "season_id"], "ingested_date", [F.col("ingested_at").desc_nulls_last()], "snapshot_rank",
     )
     return ranked.drop("ingested_at")
 
@@ -262,9 +260,8 @@ def wage_history(raw: DataFrame) -> DataFrame:
     normalised player, club and league."""
     rows = _reported_wages(raw).distinct().withColumn("wage_eur_annual", annual_wage())
     return row_number_within(
-        rows, [norm("player_name"), norm("club_name"), F.col("league_name")],
-        [F.col("ingested_date").desc_nulls_last(), F.col("wage_eur_weekly").desc_nulls_last(),
-         F.col("player_name").asc_nulls_last()],
+        rows, [norm("player_name"), norm("club_name"), F.col("league_name")], "ingested_date",
+        [F.col("wage_eur_weekly").desc_nulls_last(), F.col("player_name").asc_nulls_last()],
         "snapshot_rank",
     )
 
@@ -316,7 +313,7 @@ def dim_league(existing: DataFrame | None, matches: DataFrame, leagues: DataFram
         matches.filter(F.col("tournament_id").isNotNull()).select("tournament_id", "league_name", "dataset_source", "match_date", "match_id"),
         ["tournament_id"], [("match_date", "desc"), ("match_id", "desc")],
     )
-    countries = checked_broadcast(leagues.select(F.col("tournament_id").alias("_c_tid"), "country"))
+    countries = leagues.select(F.col("tournament_id").alias("_c_tid"), "country")
     incoming = incoming.join(countries, incoming["tournament_id"] == countries["_c_tid"], "left").select(
         "tournament_id", "league_name", "dataset_source", "country"
     )

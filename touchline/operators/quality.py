@@ -15,7 +15,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from touchline.defaults import MIN_MINUTES
 from touchline.functions.common import round_half_up
-from touchline.functions.lookups import checked_broadcast
 
 
 def _union_all(parts: list[DataFrame], schema: StructType, spark) -> DataFrame:
@@ -95,7 +94,7 @@ def check_accepted_values(tables: Mapping[str, DataFrame], declarations: Sequenc
         spark = df.sparkSession
         vals = df.filter(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("value"))
         if isinstance(accepted, DataFrame):
-            ok = checked_broadcast(accepted.select(F.col(accepted.columns[0]).cast("string").alias("_ok")).distinct())
+            ok = accepted.select(F.col(accepted.columns[0]).cast("string").alias("_ok")).distinct()
             bad = vals.join(ok, vals["value"] == ok["_ok"], "left_anti")
         else:
             bad = vals.filter(~F.col("value").isin(list(accepted)))
@@ -121,13 +120,13 @@ def linked_share(scouting: DataFrame, min_minutes: int = MIN_MINUTES, min_rows:
 
 
 def match_rate_regressions(scouting: DataFrame, baseline: DataFrame, min_minutes: int = MIN_MINUTES, tolerance: float = 5.0) -> DataFrame:
-    """Leagues whose linked share fell more than ``tolerance`` points below baseline."""
+    """Leagues whose linked share fell more than ``tolerance`` points, to one decimal, below baseline."""
     rates = linked_share(scouting, min_minutes)
-    b = checked_broadcast(baseline.select(F.col("league_name").alias("_b_league"), "baseline_pct"))
+    b = baseline.select(F.col("league_name").alias("_b_league"), "baseline_pct")
     j = rates.join(b, rates["league_name"] == b["_b_league"])
     drop = round_half_up(F.col("baseline_pct") - F.col("linked_pct"), 1)
     return (
-        j.filter(F.col("baseline_pct") - F.col("linked_pct") > tolerance)
+        j.filter(drop > tolerance)
         .select("league_name", "rows", "linked_pct", "baseline_pct", drop.alias("drop"))
         .orderBy(F.col("drop").desc(), "league_name")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_LEAGUE_QUALITY, MIN_MINUTES
 from touchline.functions.common import round_half_up
-from touchline.functions.lookups import checked_broadcast
 
 
 def position_bucket(position: Column) -> Column:
@@ -108,7 +107,7 @@ def pool_leagues(pool: DataFrame) -> DataFrame:
 def fit_scores(player_season: DataFrame, leagues: DataFrame) -> DataFrame:
     """Fit out of ten from positional need, output, league quality and
     experience; parts at 2 dp, the total from the unrounded parts."""
-    q = checked_broadcast(leagues.select(F.col("tournament_id").alias("_q_tid"), F.col("league_quality").alias("_q")))
+    q = leagues.select(F.col("tournament_id").alias("_q_tid"), F.col("league_quality").alias("_q"))
     j = player_season.join(q, player_season["tournament_id"] == q["_q_tid"], "left")
     rating = F.when(F.col("avg_rating").isNull() | (F.col("avg_rating") == 0), F.lit(6.5)).otherwise(F.col("avg_rating"))
     need = F.when(F.col("position") == "F", 3.0).when(F.col("position") == "M", 2.0).otherwise(1.0)

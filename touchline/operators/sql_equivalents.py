@@ -460,7 +460,8 @@ MATCH_RATE_REGRESSIONS = (
     f"{_round('count(tm_player_id) * 100.0 / count(*)', 1)} AS linked_pct "
     "FROM scouting WHERE total_minutes >= 450 GROUP BY league_name HAVING count(*) >= 20)\n"
     f"SELECT r.league_name, r.rows, r.linked_pct, b.baseline_pct, {_round('b.baseline_pct - r.linked_pct', 1)} AS drop "
-    "FROM rates r JOIN link_baseline b ON r.league_name = b.league_name WHERE b.baseline_pct - r.linked_pct > 5"
+    "FROM rates r JOIN link_baseline b ON r.league_name = b.league_name "
+    f"WHERE {_round('b.baseline_pct - r.linked_pct', 1)} > 5"
 )
 
 WAGE_TRAINING_SET = (

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_WAGE_MULTIPLIER
 from touchline.functions.common import latest, norm, round_half_up
-from touchline.functions.lookups import checked_broadcast
 
 # Valuation-feed and wage-feed position labels onto the model's groups;
 # anything else, NULL included, is MID.
@@ -148,7 +147,7 @@ def predict_wages(model: WageModel, valuations: DataFrame, leagues: DataFrame, a
     (0.30 by default) and round weekly and annual estimates from the
     unrounded raw prediction."""
     cur = current_valuations(valuations)
-    m = checked_broadcast(leagues.select(F.col("league_name").alias("_m_league"), F.col("wage_multiplier").alias("_m")).dropDuplicates(["_m_league"]))
+    m = leagues.select(F.col("league_name").alias("_m_league"), F.col("wage_multiplier").alias("_m")).dropDuplicates(["_m_league"])
     j = cur.join(m, cur["league_name"] == m["_m_league"], "left")
     raw = F.exp(model.predict(F.ln(F.col("market_value_eur").cast("double")), position_group(F.col("position"))))
     mult = F.coalesce(F.col("_m"), F.lit(DEFAULT_WAGE_MULTIPLIER))
@@ -184,8 +183,8 @@ def calibrate_multipliers(estimates: DataFrame, targets: DataFrame, leagues: Dat
     mean_raw = estimates.filter(F.col("prediction_date") == d).groupBy("league_name").agg(
         F.avg(F.col("raw_predicted_wage_eur_weekly") * F.lit(52.0)).alias("_mean")
     )
-    t = checked_broadcast(targets.select(F.col("league_name").alias("_t_league"), "target_annual_eur"))
-    top = checked_broadcast(
+    t = targets.select(F.col("league_name").alias("_t_league"), "target_annual_eur")
+    top = (
         leagues.filter(F.col("tournament_id").isin(FULL_WAGE_TOURNAMENTS))
         .select(F.col("league_name").alias("_top")).distinct()
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_AS_OF, FOCAL_CLUB_TEXT
+from touchline.functions.common import utc_date
 from touchline.operators import archetypes, extract, gold, quality, silver, wages
 from touchline.plans import build
 from touchline.plans.session import run_folder
@@ -69,7 +70,7 @@ def ingest_valuation_pages(spark: SparkSession, root: str, out_root: str | None
     table; pages without player rows are reported."""
     out_root = out_root or run_folder(spark, "ingest_valuation_pages")
     docs = build.documents(spark, root)
-    typed = extract.type_squad_rows(extract.extract_squad_rows(docs), docs).withColumn("ingested_date", F.to_date("ingested_at"))
+    typed = extract.type_squad_rows(extract.extract_squad_rows(docs), docs).withColumn("ingested_date", utc_date(F.col("ingested_at")))
     sinks.append_run(typed, os.path.join(out_root, "squad_snapshots"), run_id)
     pages = extract.documents_of(docs, "squad").select("doc_id", "ingested_at")
     empty = pages.join(typed.select("doc_id").distinct(), "doc_id", "left_anti").withColumn("reason", F.lit("no player rows"))
@@ -92,7 +93,7 @@ def ingest_wage_pages(spark: SparkSession, root: str, out_root: str | None = Non
     pages = extract.documents_of(docs, "wages").select(F.col("doc_id").alias("_doc"), "tournament_id", "ingested_at")
     rows = extract.extract_wages(docs)
     rows = rows.join(pages, rows["doc_id"] == pages["_doc"]).join(F.broadcast(leagues), F.col("tournament_id") == F.col("_tid"), "left")
-    rows = rows.select(*WAGE_PAGE_COLUMNS[:-1], "league_name", F.to_date("ingested_at").alias("ingested_date"))
+    rows = rows.select(*WAGE_PAGE_COLUMNS[:-1], "league_name", utc_date(F.col("ingested_at")).alias("ingested_date"))
     sinks.append_run(rows, os.path.join(out_root, "wage_reports"), run_id)
     sinks.append_run(extract.wage_pages_without_data(docs), os.path.join(out_root, "wage_page_failures"), run_id)
     written = sinks.read_runs(spark, os.path.join(out_root, "wage_reports"))

@@ -21,6 +21,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="touchline-"))
         .getOrCreate()
     )
 
@@ -28,17 +29,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
-    Read from ``spark.checkpoint.dir`` as the cluster names it.  Only when the
-    session has none (a local test run) is a fresh folder created and set.
+    A session must name it in ``spark.checkpoint.dir``, as only its owner knows
+    a folder that the driver and all executors share.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="touchline-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return folder
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

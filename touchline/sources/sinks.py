@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.common import utc_date
 from touchline.sources.schemas import RAW_SCHEMAS
 
 
@@ -30,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -62,7 +68,7 @@ def append_run(df: DataFrame, path: str, run_id: str, run_ts: datetime | None =
     if "ingested_at" not in df.columns and run_ts is not None:
         stamped = stamped.withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
     if "ingested_date" not in df.columns and "ingested_at" in stamped.columns:
-        stamped = stamped.withColumn("ingested_date", F.to_date("ingested_at"))
+        stamped = stamped.withColumn("ingested_date", utc_date(F.col("ingested_at")))
     if stamped.isEmpty():
         return 0
     target = os.path.join(path, f"run_id={run_id}", f"v={_stamp()}")
@@ -70,14 +76,19 @@ def append_run(df: DataFrame, path: str, run_id: str, run_ts: datetime | None =
     return stamped.sparkSession.read.parquet(target).count()
 
 
-def read_runs(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All runs of an appended table, newest attempt per run only."""
-    if not path_exists(spark, path):
+def read_runs(spark: SparkSession, path: str, schema=None, before: str | None = None) -> DataFrame | None:
+    """All runs of an appended table, or those before run ``before``; of each run its newest finished attempt."""
+    fs, folder = _fs(spark, path)
+    finished = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "run_id=*/v=*/_SUCCESS"))
+    newest: dict[str, str] = {}
+    for status in finished or []:
+        attempt = status.getPath().getParent().toString()
+        run = attempt.rpartition("/run_id=")[2].partition("/")[0]
+        if before is None or run < before:
+            newest[run] = max(newest.get(run, ""), attempt)
+    if not newest:
         return None
-    df = spark.read.parquet(path)
-    newest = df.groupBy(F.col("run_id").alias("_r")).agg(F.max("v").alias("_v"))
-    out = df.join(F.broadcast(newest), (df["run_id"] == newest["_r"]) & (df["v"] == newest["_v"]), "left_semi")
-    out = out.drop("v")
+    out = spark.read.option("basePath", path).parquet(*newest.values()).drop("v")
     if schema is not None:
         out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "run_id")
     return out

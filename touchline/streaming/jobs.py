@@ -1,10 +1,13 @@
 """Streaming jobs over the landed tables and documents.
 
-Each job reads its input with ``readStream`` (file source, declared schema),
-processes micro-batches with ``foreachBatch`` and keeps its state in
-versioned tables under ``out_root``; the checkpoint records progress, so a
-stopped job resumes from the next unprocessed file.  ``trigger(availableNow)``
-processes what has landed and stops, which is how a scheduled run uses it.
+Each job reads its input with ``readStream`` (file source, declared schema) and
+appends what a micro-batch brings to tables under ``out_root``; the checkpoint
+records progress, so a stopped job resumes from the next unprocessed file.  A
+batch writes its own rows only, reduced to the newest per key, and a repeated
+batch replaces its earlier attempt.  Which row is newest over all batches is
+settled when the tables are read, so the order of arrival does not matter.
+``trigger(availableNow)`` processes what has landed and stops, which is how a
+scheduled run uses it.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_AS_OF
+from touchline.functions.common import latest
 from touchline.operators import bronze, extract, gold, quality, silver
 from touchline.plans.session import run_folder
 from touchline.sources import sinks
 from touchline.sources.schemas import RAW_SCHEMAS
-from touchline.sources.tables import read_raw
-from touchline.streaming.state import VersionedTable
+from touchline.sources.tables import read_raw, table_path
 
 MATCH_COLUMNS = [
     "match_id", "match_date", "match_round", "tournament_id", "season_id", "league_name", "home_team_id",
@@ -30,11 +33,14 @@ MATCH_COLUMNS = [
 
 
 def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over one landed table under ``root``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+    """A file stream over one landed table, be it a folder of part files or a single file."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    path = table_path(root, table)
+    if sinks.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -47,170 +53,127 @@ def _dataset(df: DataFrame) -> DataFrame:
     return df.withColumn("dataset", F.when(F.col("tournament_id") == "16", "wc_26").otherwise("standard"))
 
 
+def _appended(spark: SparkSession, path: str, like: DataFrame, before: str | None = None) -> DataFrame:
+    """Everything appended under ``path``, or no rows with the columns of ``like``."""
+    rows = sinks.read_runs(spark, path, before=before)
+    return like.limit(0) if rows is None else rows.select(*like.columns)
+
+
 def ingest_match_stream(
     spark: SparkSession,
     root: str,
     out_root: str | None = None,
     as_of: str = DEFAULT_AS_OF,
     days: int = 14,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Landed documents, read as a stream, into the four raw match-feed tables,
     keeping matches dated within ``days`` of ``as_of``.
 
-    Round events are appended per batch.  Cup brackets and their events can
-    land in different batches, so bracket and event documents are kept as
-    state and the cup matches are re-resolved over all of them each batch.
-    Detail documents take their match context from every match seen so far.
+    Documents land in any order.  Lineups, statistics and shots whose match is
+    not known yet wait as pending documents, and each batch tries them again.
+    Cup matches need a bracket and its event, so those few documents are kept
+    and resolved together.
     """
     out_root = out_root or run_folder(spark, "ingest_match_stream")
     leagues = read_raw(spark, root, "league_params")
     cutoff = (date.fromisoformat(as_of) - timedelta(days=days)).isoformat()
     recent = F.col("match_date") >= F.to_date(F.lit(cutoff))
-    cup_docs = VersionedTable(spark, os.path.join(out_root, "_cup_documents"))
-    cup_matches = VersionedTable(spark, os.path.join(out_root, "cup_matches"))
-    paths = {t: os.path.join(out_root, t) for t in ("round_matches", "player_match_raw", "team_match_raw", "shots_raw")}
+    at = lambda name: os.path.join(out_root, name)
+    document = spark.createDataFrame([], RAW_SCHEMAS["feed_documents"])
+
+    def cup_rows(documents: DataFrame) -> DataFrame:
+        events = extract.cup_event_rows(documents).select("tournament_id", "season_id", "ingested_at", "_e")
+        return _dataset(extract.flatten_matches(events, leagues))
 
     def handle(docs: DataFrame, batch_id: int) -> None:
         run = f"{batch_id:012d}"
         rounds = extract.finished_event_rows(docs).select("tournament_id", "season_id", "ingested_at", "_e")
-        round_rows = _dataset(extract.flatten_matches(rounds, leagues)).filter(recent)
-        sinks.append_run(round_rows, paths["round_matches"], run)
-        prev_docs = cup_docs.read(before=batch_id)
-        new_docs = docs.filter(F.col("doc_kind").isin("cuptree", "event"))
-        all_docs = new_docs if prev_docs is None else prev_docs.unionByName(new_docs)
-        all_docs = cup_docs.write(all_docs, batch_id)
-        cups = extract.cup_event_rows(all_docs).select("tournament_id", "season_id", "ingested_at", "_e")
-        cup_rows = cup_matches.write(_dataset(extract.flatten_matches(cups, leagues)).filter(recent), batch_id)
-        seen = sinks.read_runs(spark, paths["round_matches"])
-        context = cup_rows if seen is None else seen.drop("run_id").unionByName(cup_rows)
-        kept = context.select("match_id").distinct()
-        lineups = quality.drop_statless_matches(extract.flatten_lineups(docs, context))
-        for name, df in (("player_match_raw", lineups), ("team_match_raw", extract.pivot_team_stats(docs, context)),
-                         ("shots_raw", extract.flatten_shots(docs, context))):
-            sinks.append_run(_dataset(df.join(kept, "match_id", "left_semi")), paths[name], run)
-
-    run_to_end(read_stream(spark, root, "feed_documents"), handle, os.path.join(out_root, "_checkpoint"))
-    parts = []
-    seen = sinks.read_runs(spark, paths["round_matches"])
-    if seen is not None:
-        parts.append(seen.select(*MATCH_COLUMNS))
-    cups = cup_matches.read()
-    if cups is not None:
-        parts.append(cups.select(*MATCH_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], RAW_SCHEMAS["fixtures_raw"]).select(*MATCH_COLUMNS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        sinks.append_run(_dataset(extract.flatten_matches(rounds, leagues)), at("round_matches"), run)
+        sinks.append_run(docs.filter(F.col("doc_kind").isin("cuptree", "event")), at("cup_documents"), run)
+
+        cups = cup_rows(_appended(spark, at("cup_documents"), document))
+        context = _appended(spark, at("round_matches"), cups).unionByName(cups)
+        # What the batch before left waiting; an empty rest leaves no run behind.
+        waiting = sinks.read_runs(spark, at("pending_documents"), before=run)
+        waiting = document if waiting is None else waiting.filter(F.col("run_id").cast("long") == batch_id - 1).select(*document.columns)
+        details = docs.filter(F.col("doc_kind").isin("lineups", "statistics", "shotmap")).unionByName(waiting)
+        known = context.select("match_id").distinct()
+        sinks.append_run(details.join(known, "match_id", "left_anti").select(*document.columns), at("pending_documents"), run)
+
+        ready = details.join(known, "match_id", "left_semi").select(*document.columns)
+        kept = context.filter(recent).select("match_id").distinct()
+        lineups = quality.drop_statless_matches(extract.flatten_lineups(ready, context))
+        for name, df in (("player_match_raw", lineups), ("team_match_raw", extract.pivot_team_stats(ready, context)),
+                         ("shots_raw", extract.flatten_shots(ready, context))):
+            sinks.append_run(_dataset(df.join(kept, "match_id", "left_semi")), at(name), run)
+
+    run_to_end(read_stream(spark, root, "feed_documents", files_per_batch), handle, at("_checkpoint"))
+    cups = cup_rows(_appended(spark, at("cup_documents"), document))
+    return _appended(spark, at("round_matches"), cups).unionByName(cups).filter(recent).select(*MATCH_COLUMNS)
+
+
+def _collect_rows(spark: SparkSession, root: str, table: str, out_root: str, newest, files_per_batch: int | None) -> DataFrame:
+    """Stream a raw table into a log that holds each batch's newest rows, and give the newest of all."""
+    leagues = read_raw(spark, root, "league_params")
+    union = {"player_match_raw": bronze.union_player_stats, "fixtures_raw": bronze.union_matches}[table]
+    path = os.path.join(out_root, f"{table}_newest")
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        sinks.append_run(newest(union(rows, leagues)), path, f"{batch_id:012d}")
+
+    run_to_end(read_stream(spark, root, table, files_per_batch), handle, os.path.join(out_root, f"_checkpoint_{table}"))
+    return newest(_appended(spark, path, union(spark.createDataFrame([], RAW_SCHEMAS[table]), leagues)))
 
 
 def _latest_match_rows(rows: DataFrame) -> DataFrame:
     """Newest bronze match row per match, keeping the ingest columns."""
-    from touchline.functions.common import latest
-
     return latest(rows, ["match_id"], [("ingested_at", "desc"), ("dataset_source", "asc"), ("league_name", "asc")])
 
 
 PLAYER_OUT = [c for c in RAW_SCHEMAS["player_match_raw"].fieldNames() if c not in ("ingested_date", "ingested_at", "dataset")] + ["dataset_source"]
 
 
-def upsert_latest_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def upsert_latest_stream(spark: SparkSession, root: str, out_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Fold raw player rows, read as a stream, into the silver player table.
 
-    Each batch unions its rows with the stored newest rows (which keep their
-    ``ingested_at``) and keeps the newest per (match, player), so any arrival
-    order gives the batch result.  The team columns are joined after the
-    fold from the newest match rows, so a corrected match corrects them too.
+    The team columns are taken from the newest match rows when the table is
+    read, so a corrected match corrects them even if no player row follows.
     """
     out_root = out_root or run_folder(spark, "upsert_latest_stream")
-    leagues = read_raw(spark, root, "league_params")
-    folded = VersionedTable(spark, os.path.join(out_root, "_latest_player_rows"))
-    table = VersionedTable(spark, os.path.join(out_root, "latest_player_stats"))
+    players = _collect_rows(spark, root, "player_match_raw", out_root, silver.latest_player_rows, files_per_batch)
+    matches = silver.latest_matches(bronze.union_matches(read_raw(spark, root, "fixtures_raw"), read_raw(spark, root, "league_params")))
+    return silver._team_from_match(players, matches).select(*PLAYER_OUT)
 
-    def matches() -> DataFrame:
-        return silver.latest_matches(bronze.union_matches(read_raw(spark, root, "fixtures_raw"), leagues))
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        incoming = bronze.union_player_stats(rows, leagues)
-        prev = folded.read(before=batch_id)
-        merged = incoming if prev is None else prev.unionByName(incoming)
-        state = folded.write(silver.latest_player_rows(merged), batch_id)
-        table.write(silver._team_from_match(state, matches()).select(*PLAYER_OUT), batch_id)
-
-    run_to_end(read_stream(spark, root, "player_match_raw"), handle, os.path.join(out_root, "_checkpoint"))
-    out = table.read()
-    return out if out is not None else spark.createDataFrame([], RAW_SCHEMAS["player_match_raw"]).select(*PLAYER_OUT[:-1]).withColumn("dataset_source", F.lit(None).cast("string"))
-
-
-def stream_player_season_stats(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def stream_player_season_stats(spark: SparkSession, root: str, out_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Player-season statistics kept current as player and match rows stream in.
 
-    Both streams fold into their newest-row state; after every batch the
-    statistics are rebuilt from that state and stored as a new version, so a
-    superseded row stops counting and a row that changes team or league
-    leaves its old group.
+    Statistics are formed from the newest rows of both streams, so a superseded
+    row stops counting and a row that changes team or league leaves its group.
     """
     out_root = out_root or run_folder(spark, "stream_player_season_stats")
-    leagues = read_raw(spark, root, "league_params")
-    players = VersionedTable(spark, os.path.join(out_root, "_latest_player_rows"))
-    matches = VersionedTable(spark, os.path.join(out_root, "_latest_match_rows"))
-    stats = VersionedTable(spark, os.path.join(out_root, "player_season_stats"))
-    epoch = {"n": 0}
-
-    def rebuild(batch_tag: int) -> None:
-        p, m = players.read(), matches.read()
-        if p is None:
-            return
-        if m is None:
-            m = spark.createDataFrame([], bronze.union_matches(read_raw(spark, root, "fixtures_raw"), leagues).schema)
-        rows = silver._team_from_match(p, m.drop("ingested_date", "ingested_at"))
-        stats.write(gold.player_season_stats(rows), batch_tag)
-
-    def fold_players(rows: DataFrame, batch_id: int) -> None:
-        tag = epoch["n"] + batch_id
-        prev = players.read(before=tag)
-        merged = bronze.union_player_stats(rows, leagues)
-        merged = merged if prev is None else prev.unionByName(merged)
-        players.write(silver.latest_player_rows(merged), tag)
-        rebuild(tag)
-
-    def fold_matches(rows: DataFrame, batch_id: int) -> None:
-        tag = epoch["n"] + batch_id
-        prev = matches.read(before=tag)
-        merged = bronze.union_matches(rows, leagues)
-        merged = merged if prev is None else prev.unionByName(merged)
-        matches.write(_latest_match_rows(merged), tag)
-        rebuild(tag)
-
-    run_to_end(read_stream(spark, root, "player_match_raw"), fold_players, os.path.join(out_root, "_checkpoint_players"))
-    epoch["n"] = 1_000_000
-    run_to_end(read_stream(spark, root, "fixtures_raw"), fold_matches, os.path.join(out_root, "_checkpoint_matches"))
-    out = stats.read()
-    if out is None:
-        empty = spark.createDataFrame([], bronze.union_player_stats(read_raw(spark, root, "player_match_raw"), leagues).schema)
-        return gold.player_season_stats(empty)
-    return out
-
-
-def stream_dim_team(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    players = _collect_rows(spark, root, "player_match_raw", out_root, silver.latest_player_rows, files_per_batch)
+    matches = _collect_rows(spark, root, "fixtures_raw", out_root, _latest_match_rows, files_per_batch)
+    return gold.player_season_stats(silver._team_from_match(players, matches.drop("ingested_date", "ingested_at")))
+
+
+def stream_dim_team(spark: SparkSession, root: str, out_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Insert teams into the team dimension as match rows stream in.
 
-    A new id is named as the batch dimension build would name it from every
-    row seen so far; stored names never change.
+    A team is inserted by the first batch that shows it, named as the batch
+    dimension build would name it from that batch; stored names never change.
     """
     out_root = out_root or run_folder(spark, "stream_dim_team")
     leagues = read_raw(spark, root, "league_params")
-    seen_path = os.path.join(out_root, "_seen_match_rows")
-    dim = VersionedTable(spark, os.path.join(out_root, "dim_team"))
+    path = os.path.join(out_root, "dim_team")
+    empty = spark.createDataFrame([], "team_id string, team_name string")
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        sinks.append_run(rows, seen_path, f"{batch_id:012d}")
-        seen = sinks.read_runs(spark, seen_path)
-        seen = seen.filter(F.col("run_id") <= f"{batch_id:012d}").drop("run_id")
-        latest = silver.latest_matches(bronze.union_matches(seen, leagues))
-        dim.write(gold.dim_team(dim.read(before=batch_id), latest), batch_id)
-
-    run_to_end(read_stream(spark, root, "fixtures_raw"), handle, os.path.join(out_root, "_checkpoint"))
-    out = dim.read()
-    return out if out is not None else spark.createDataFrame([], "team_id string, team_name string")
+        run = f"{batch_id:012d}"
+        teams = gold.dim_team(None, silver.latest_matches(bronze.union_matches(rows, leagues)))
+        new = teams.join(_appended(spark, path, empty, before=run).select("team_id"), "team_id", "left_anti")
+        sinks.append_run(new.select("team_id", "team_name"), path, run)
+
+    run_to_end(read_stream(spark, root, "fixtures_raw", files_per_batch), handle, os.path.join(out_root, "_checkpoint"))
+    return _appended(spark, path, empty)
