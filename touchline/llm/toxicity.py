@@ -117,7 +117,7 @@ def fit_texts(
     return ToxicityModel(known, w[:-1], float(w[-1]))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 2500, penalty: float = 1.0) -> ToxicityModel | None:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 1500, penalty: float = 1.0) -> ToxicityModel | None:
     """Fit on a bounded sample of the labelled documents."""
     texts = labelled_sample(documents, labels, "toxic", sample)
     return fit_texts(texts[1], texts[0], penalty) if texts[0] and texts[1] else None
