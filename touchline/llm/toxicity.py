@@ -48,31 +48,44 @@ class ToxicityModel:
     offset: float
 
 
-def text_features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, feature) pairs; with ``known``, only features in that sorted list, by their place."""
+def feature_batches(texts: pa.Array, known: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct (text number, feature) pairs of a few texts at a time, in order; with ``known``, features by their place in it."""
     sieve = None
     if known is not None:
         sieve = np.zeros(int(SIEVE_BITS) + 1, bool)
         sieve[known & SIEVE_BITS] = True
-    found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for words in hashed_words(texts, LETTERS):
         rows = np.repeat(np.arange(words.rows.start, words.rows.stop), np.diff(words.first))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for chosen, hashes in [(slice(None), words.hashes), *word_starts(words, LETTERS, BEGINNINGS)]:
             at = rows[chosen]
             if sieve is not None:
                 hit = sieve[hashes & SIEVE_BITS]
                 at, hashes = at[hit], hashes[hit]
             found.append((at, hashes))
-    rows, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-    if known is not None and len(known):
-        places = np.searchsorted(known, hashes).clip(max=len(known) - 1)
-        same = known[places] == hashes
-        rows, hashes = rows[same], places[same].astype(np.uint64)
-    order = np.lexsort((hashes, rows))
-    rows, hashes = rows[order], hashes[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-    return rows[new], hashes[new]
+        rows, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+        if known is not None and len(known):
+            places = np.searchsorted(known, hashes).clip(max=len(known) - 1)
+            same = known[places] == hashes
+            rows, hashes = rows[same], places[same].astype(np.uint64)
+        order = np.lexsort((hashes, rows))
+        rows, hashes = rows[order], hashes[order]
+        new = np.ones(len(rows), bool)
+        new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+        yield rows[new], hashes[new]
+
+
+def text_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of text number and place in ``known``, a sorted list of features."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64)), *feature_batches(texts, known)]
+    rows, places = (np.concatenate(x) for x in zip(*found, strict=True))
+    return rows, places
+
+
+def texts_with(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Every feature of the texts, and how many of them have it."""
+    found = [hashes for _, hashes in feature_batches(pa.array(texts, pa.string()))]
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
 
 
 def counterfactual(text: str, number: int, terms: tuple[str, ...] = IDENTITY_TERMS) -> str:
@@ -90,10 +103,13 @@ def fit_texts(
     """Logistic regression on the features that toxic texts favour most."""
     texts = [*toxic, *clean]
     labels = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
-    rows, hashes = text_features(pa.array(texts, pa.string()))
-    values, places = np.unique(hashes, return_inverse=True)
-    held, share = np.bincount(places), len(toxic) / len(texts)
-    excess = (np.bincount(places, labels[rows]) - held * share) / np.sqrt(held * share * (1 - share) + 1)
+    sides, share = [texts_with(toxic), texts_with(clean)], len(toxic) / len(texts)
+    values = np.union1d(sides[0][0], sides[1][0])
+    of_toxic, of_clean = (np.zeros(len(values)) for _ in sides)
+    for counts, (features_held, texts_held) in zip((of_toxic, of_clean), sides, strict=True):
+        counts[np.searchsorted(values, features_held)] = texts_held
+    held = of_toxic + of_clean
+    excess = (of_toxic - held * share) / np.sqrt(held * share * (1 - share) + 1)
     known = np.sort(values[np.argsort(-excess, kind="stable")[:features]])
 
     rows, own = text_features(pa.array(texts, pa.string()), known)
