@@ -73,4 +73,5 @@ def accepted_values(leagues: DataFrame) -> list:
         ("latest_wages", "league_name", wage_leagues),
         ("club_matches", "result", ["W", "D", "L"]),
         ("club_matches", "venue", ["home", "away"]),
+        ("player_profiles", "position_group", ["CB", "FB", "DM", "CM", "CAM", "Winger", "CF"]),
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.common import latest, round_half_up, utc_date
-from touchline.sources.schemas import PLAYER_DOUBLE_STATS, PLAYER_LONG_STATS, TEAM_STATS
+from touchline.sources.schemas import PLAYER_DOUBLE_STATS, PLAYER_LONG_STATS, TEAM_STATS, VALUATION_COLUMNS, WAGE_COLUMNS
 
 
 def vget(v: Column, path: str, dtype: str) -> Column:
@@ -262,18 +262,26 @@ def pivot_team_stats(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """A home and an away row of 40 statistics per statistics document.
 
     The ``ALL`` period is used, else the first; within it the first item
-    with a key wins across groups.
+    with a key wins across groups.  A period without groups gives two rows
+    without values, a document without periods none.
     """
     docs = parsed(documents, "statistics")
     item_t = "array<struct<key:string,home:string,away:string,homeValue:variant,awayValue:variant>>"
+    none = F.array().cast(item_t)
     periods = vget(F.col("_v"), "$.statistics", f"array<struct<period:string,groups:array<struct<statisticsItems:{item_t}>>>>")
     chosen = F.coalesce(F.get(F.filter(periods, lambda p: p["period"] == "ALL"), 0), F.get(periods, 0))
-    items = F.flatten(F.transform(chosen["groups"], lambda g: F.coalesce(g["statisticsItems"], F.array().cast(item_t))))
-    base = docs.select("doc_id", "match_id", "tournament_id", "season_id", "ingested_at", items.alias("_items"))
-    base = base.filter(F.col("_items").isNotNull())
+    items = F.flatten(F.transform(F.col("_p")["groups"], lambda g: F.coalesce(g["statisticsItems"], none)))
+    base = docs.select("doc_id", "match_id", "tournament_id", "season_id", "ingested_at", chosen.alias("_p")).filter("_p IS NOT NULL")
+    base = base.withColumn("_items", F.coalesce(items, none)).drop("_p")
+
+    def of_side(side: str) -> Column:
+        own = F.transform("_items", lambda i: F.struct(i["key"].alias("key"), i[side].alias("text"), i[f"{side}Value"].alias("value")))
+        return F.struct(F.lit(side).alias("side"), own.alias("_own"))
+
+    rows = base.select("*", F.inline(F.array(of_side("home"), of_side("away")))).drop("_items")
 
     def first(key: str) -> Column:
-        return F.get(F.filter(F.col("_items"), lambda i: i["key"] == key), 0)
+        return F.get(F.filter(F.col("_own"), lambda i: i["key"] == key), 0)
 
     def pair(text: Column, which: int) -> Column:
         both = F.regexp_extract(text, r"^\s*(\d+)\s*/\s*(\d+)", which)
@@ -284,25 +292,13 @@ def pivot_team_stats(documents: DataFrame, matches: DataFrame) -> DataFrame:
             val = F.when(both != "", both)
         return val.cast("bigint")
 
-    def side_row(side: str) -> DataFrame:
-        value_field = "homeValue" if side == "home" else "awayValue"
-        cols = {}
-        for col, key in TEAM_DIRECT_KEYS.items():
-            cols[col] = vget(first(key)[value_field], "$", "bigint")
-        for (made, total), key in TEAM_PAIR_KEYS.items():
-            text = first(key)[side]
-            cols[made] = pair(text, 1)
-            cols[total] = pair(text, 2)
-        rows = base.select("doc_id", "match_id", "tournament_id", "season_id", "ingested_at",
-                           *[v.alias(k) for k, v in cols.items()])
-        rows = _with_context(rows, matches)
-        return rows.select(
-            *context_out(),
-            F.col(f"_mc_{side}_team_id").alias("team_id"), F.col(f"_mc_{side}_team_name").alias("team_name"),
-            F.lit(side).alias("side"), *TEAM_STATS,
-        )
-
-    return side_row("home").unionByName(side_row("away"))
+    cols = {col: vget(first(key)["value"], "$", "bigint") for col, key in TEAM_DIRECT_KEYS.items()}
+    for (made, total), key in TEAM_PAIR_KEYS.items():
+        cols[made], cols[total] = (pair(first(key)["text"], which) for which in (1, 2))
+    rows = rows.select("match_id", "tournament_id", "season_id", "ingested_at", "side", *[v.alias(k) for k, v in cols.items()])
+    rows = _with_context(rows, matches)
+    team = lambda what: F.when(F.col("side") == "home", F.col(f"_mc_home_team_{what}")).otherwise(F.col(f"_mc_away_team_{what}"))
+    return rows.select(*context_out(), team("id").alias("team_id"), team("name").alias("team_name"), "side", *TEAM_STATS)
 
 
 def flatten_shots(documents: DataFrame, matches: DataFrame) -> DataFrame:
@@ -375,19 +371,27 @@ def _blank_null(c: Column) -> Column:
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
+SQUAD_CONTEXT = ["club_id", "season_id", "league_code", "ingested_at"]
+
+
 def extract_squad_rows(documents: DataFrame) -> DataFrame:
-    """One row of text fields per player row of a squad page.
+    """One row of text fields per player row of a squad page."""
+    return squad_rows(documents).drop(*SQUAD_CONTEXT)
+
+
+def squad_rows(documents: DataFrame) -> DataFrame:
+    """Text fields of every player row of a squad page, with the page's club, season, league and time.
 
     Cells after the name block are read from the end of the row, so a row
     with one extra cell before the height is not shifted.
     """
     pages = documents_of(documents, "squad")
-    rows = pages.select("doc_id", F.explode(F.split("body", r'(?=<tr><td class="zentriert">)')).alias("r"))
+    rows = pages.select("doc_id", *SQUAD_CONTEXT, F.explode(F.split("body", r'(?=<tr><td class="zentriert">)')).alias("r"))
     rows = rows.filter(F.col("r").rlike(r"/profil/spieler/\d+"))
     posrela = F.regexp_extract("r", r'(?s)<td class="posrela">(.*?)</table></td>', 1)
     after = F.regexp_extract("r", r"(?s)</table></td>(.*)$", 1)
     cells = F.regexp_extract_all(after, F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1)
-    rows = rows.select("doc_id", "r", posrela.alias("pr"), cells.alias("c"))
+    rows = rows.select("doc_id", *SQUAD_CONTEXT, "r", posrela.alias("pr"), cells.alias("c"))
     n = F.size("c")
 
     def cell(i_from_end: int) -> Column:
@@ -414,6 +418,7 @@ def extract_squad_rows(documents: DataFrame) -> DataFrame:
         F.when(has_title & has_fee, F.split(transfer, ": Ablöse ").getItem(1)).alias("fee"),
         _blank_null(cell(2)).alias("expiry"),
         F.when(cell(1).rlike("<a"), F.trim(value_link)).otherwise(F.lit("")).alias("value"),
+        *SQUAD_CONTEXT,
     )
 
 
@@ -435,32 +440,45 @@ def parse_money(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(None)).when(t.isin("-", "0", ""), F.lit(0).cast("bigint")).when(t.rlike(m), parsed_value)
 
 
-def type_squad_rows(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Typed valuation fields: money, day/month/year dates and the age in brackets."""
-    ctx = documents_of(documents, "squad").select(
-        F.col("doc_id").alias("_d_id"), F.col("club_id"), F.col("season_id").try_cast("bigint").alias("season_id"),
-        F.col("ingested_at").alias("_d_at"), F.col("league_code").alias("_d_league"),
-    )
-    j = rows.join(ctx, rows["doc_id"] == ctx["_d_id"], "left")
+def type_squad_rows(rows: DataFrame) -> DataFrame:
+    """Valuation fields of :func:`squad_rows`: money, day/month/year dates and the age in brackets are typed."""
     age = F.regexp_extract("birth_text", r"\((\d+)\)", 1)
-    return j.select(
-        "doc_id", "player_id", "name", "position",
+    return rows.select(
+        "doc_id", "player_id", "name", F.col("jersey").alias("jersey_number"), "position", "nationality", "nationality_all",
+        "height", "foot", "signed_from", F.col("fee").alias("signing_fee"), "club_id", F.col("league_code").alias("tm_league_code"),
+        F.col("season_id").try_cast("bigint").alias("season_id"),
         F.when(age != "", age.cast("bigint")).alias("age"),
         parse_money(F.col("value")).alias("market_value_eur"),
         F.try_to_date(F.regexp_extract("birth_text", r"(\d{1,2}/\d{1,2}/\d{4})", 1), "d/M/yyyy").alias("date_of_birth"),
+        F.try_to_date("joined", "d/M/yyyy").alias("joined_date"),
         F.try_to_date("expiry", "d/M/yyyy").alias("contract_expiry"),
-        "club_id", "season_id",
-        F.col("_d_at").alias("ingested_at"),
+        utc_date(F.col("ingested_at")).alias("ingested_date"), "ingested_at",
     )
 
 
+def valuation_rows(documents: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Complete raw valuation rows of all squad pages, each with its ``doc_id``.
+
+    A club's name comes from the first competition page that lists it, a
+    league's name from the league table; both are NULL if unknown.
+    """
+    clubs = extract_clubs(documents).groupBy(F.col("club_id").alias("_club")).agg(
+        F.min_by(F.struct("club_slug", "club_name"), F.col("doc_id")).alias("_c")
+    )
+    names = leagues.groupBy(F.col("tm_league_code").alias("_code")).agg(F.min("league_name").alias("league_name"))
+    rows = type_squad_rows(squad_rows(documents))
+    rows = rows.join(clubs, rows["club_id"] == clubs["_club"], "left").join(names, rows["tm_league_code"] == names["_code"], "left")
+    columns = {"club_slug": F.col("_c.club_slug").alias("club_slug"), "club_name": F.col("_c.club_name").alias("club_name")}
+    return rows.select("doc_id", *[columns.get(name, F.col(name)) for name, _ in VALUATION_COLUMNS])
+
+
 WAGE_ARRAY = r"(?s)var data = \[(.*?)\];"
 
 
-def extract_wages(documents: DataFrame) -> DataFrame:
-    """Wage rows from the first ``var data = [...]`` array of each page."""
+def wage_fields(documents: DataFrame) -> DataFrame:
+    """Fields of every player in the first ``var data = [...]`` array of each wage page."""
     pages = documents_of(documents, "wages")
-    blocks = pages.select("doc_id", F.explode(F.regexp_extract_all(
+    blocks = pages.select("doc_id", "tournament_id", "ingested_at", F.explode(F.regexp_extract_all(
         F.regexp_extract("body", WAGE_ARRAY, 1), F.lit(r"(?s)\{(.*?)\}"), 1)).alias("b"))
 
     def field(name: str) -> Column:
@@ -468,18 +486,34 @@ def extract_wages(documents: DataFrame) -> DataFrame:
 
     name = F.trim(F.regexp_replace(field("name"), "<[^>]*>", ""))
     annual = F.regexp_extract("b", r"formatMoney\(\"?([0-9.]+)\"?\)", 1).try_cast("decimal(24,2)")
-    pos = field("position")
+    age = F.regexp_extract("b", r"'age':\s*(?:Math\.round\()?\"?([0-9.]+)", 1).try_cast("double")
+    pos, detail = field("position"), field("position_detail")
     group = F.when(pos == "F", "ATT").when(pos == "M", "MID").when(pos == "D", "DEF").when(pos == "GK", "GK").otherwise("MID")
     club = F.trim(F.regexp_replace(field("club"), "<[^>]*>", ""))
     out = blocks.select(
-        "doc_id", name.alias("player_name"), club.alias("club_name"), group.alias("position_group"),
-        annual.alias("_annual"),
+        "doc_id", "tournament_id", "ingested_at", name.alias("player_name"), club.alias("club_name"), group.alias("position_group"),
+        F.when(detail != "", detail).otherwise(pos).alias("primary_position"), field("country").alias("nationality"),
+        round_half_up(age, 0).cast("bigint").alias("age"),
+        (field("active") == "True").alias("active"), (field("loan") == "True").alias("on_loan"), annual.alias("_annual"),
     ).filter((F.col("player_name") != "") & (F.col("_annual") > 0))
-    return out.select(
-        "doc_id", "player_name", "club_name", "position_group",
-        round_half_up(F.col("_annual").cast("double") / F.lit(52.0), 2).alias("wage_eur_weekly"),
-        F.floor("_annual").cast("bigint").alias("wage_eur_annual"),
-    )
+    return out.withColumns({
+        "wage_eur_weekly": round_half_up(F.col("_annual").cast("double") / F.lit(52.0), 2),
+        "wage_eur_annual": F.floor("_annual").cast("bigint"),
+    })
+
+
+def extract_wages(documents: DataFrame) -> DataFrame:
+    """Name, club, position group and wage of every player on a wage page."""
+    return wage_fields(documents).select("doc_id", "player_name", "club_name", "position_group", "wage_eur_weekly", "wage_eur_annual")
+
+
+def wage_rows(documents: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Complete raw wage rows of all wage pages, each with its ``doc_id`` and annual wage."""
+    rows, names = wage_fields(documents), _league_names(leagues)
+    rows = rows.join(names, rows["tournament_id"] == names["_ln_tid"], "left").withColumns({
+        "league_name": F.col("_ln_name"), "league_tier": F.lit(1).cast("bigint"), "ingested_date": utc_date(F.col("ingested_at")),
+    })
+    return rows.select("doc_id", *[name for name, _ in WAGE_COLUMNS], "wage_eur_annual")
 
 
 def wage_pages_without_data(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_AS_OF, FOCAL_CLUB_TEXT, FOCAL_TEAM_ID, MIN_MINUTES
-from touchline.operators import approx, archetypes, bronze, extract, gold, linkage, quality, scouting, silver, wages
+from touchline.operators import approx, archetypes, bronze, extract, gold, linkage, quality, scouting, season_views, silver, wages
 from touchline.sources.tables import read_raw
 
 
@@ -192,8 +192,7 @@ TYPED_SQUAD_COLUMNS = ["doc_id", "player_id", "name", "position", "age", "market
 
 
 def type_squad_rows(spark: SparkSession, root: str) -> DataFrame:
-    docs = documents(spark, root)
-    return extract.type_squad_rows(extract.extract_squad_rows(docs), docs).select(*TYPED_SQUAD_COLUMNS)
+    return extract.type_squad_rows(extract.squad_rows(documents(spark, root))).select(*TYPED_SQUAD_COLUMNS)
 
 
 def extract_wages(spark: SparkSession, root: str) -> DataFrame:
@@ -341,6 +340,33 @@ def wage_coverage(spark: SparkSession, root: str) -> DataFrame:
     return scouting.wage_coverage(scouting_player_season(spark, root))
 
 
+# Following a season
+
+def league_table(spark: SparkSession, root: str) -> DataFrame:
+    return season_views.league_table(latest_matches(spark, root))
+
+
+def team_form(spark: SparkSession, root: str) -> DataFrame:
+    return season_views.team_form(latest_matches(spark, root))
+
+
+def shot_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return season_views.shot_profiles(latest_shots(spark, root))
+
+
+def player_match_log(spark: SparkSession, root: str) -> DataFrame:
+    return season_views.player_match_log(latest_player_stats(spark, root), latest_matches(spark, root))
+
+
+def team_style_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return season_views.team_style_profiles(team_season_stats(spark, root))
+
+
+def unlinked_players(spark: SparkSession, root: str, scorer: str = "wratio") -> DataFrame:
+    candidates = link_candidates(spark, root)
+    return linkage.missing_values(scouting_player_season(spark, root), candidates, linkage.link_within_clubs(candidates, scorer))
+
+
 # Quality and monitoring
 
 def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -378,7 +404,9 @@ def check_grain(spark: SparkSession, root: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     from touchline.operators.declarations import accepted_values
 
-    return quality.check_accepted_values(built_tables(spark, root), accepted_values(raw(spark, root, "league_params")))
+    # Profiles keep the position group of the features they are made from.
+    tables = built_tables(spark, root) | {"player_profiles": profile_features(spark, root)}
+    return quality.check_accepted_values(tables, accepted_values(raw(spark, root, "league_params")))
 
 
 def match_rate_regressions(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_AS_OF, FOCAL_CLUB_TEXT
-from touchline.functions.common import utc_date
-from touchline.operators import archetypes, extract, gold, quality, silver, wages
+from touchline.operators import archetypes, extract, gold, quality, season_views, silver, wages
 from touchline.plans import build
 from touchline.plans.session import run_folder
 from touchline.sources import sinks
+from touchline.sources.tables import table_path
 
 MATCH_COLUMNS = [
     "match_id", "match_date", "match_round", "tournament_id", "season_id", "league_name", "home_team_id",
@@ -66,19 +66,18 @@ VALUATION_PAGE_COLUMNS = ["doc_id", "player_id", "name", "position", "age", "mar
 
 
 def ingest_valuation_pages(spark: SparkSession, root: str, out_root: str | None = None, run_id: str = "landed") -> DataFrame:
-    """Squad pages into typed valuation rows appended to the raw valuation
+    """Squad pages into complete valuation rows appended to the raw valuation
     table; pages without player rows are reported."""
     out_root = out_root or run_folder(spark, "ingest_valuation_pages")
     docs = build.documents(spark, root)
-    typed = extract.type_squad_rows(extract.extract_squad_rows(docs), docs).withColumn("ingested_date", utc_date(F.col("ingested_at")))
-    sinks.append_run(typed, os.path.join(out_root, "squad_snapshots"), run_id)
+    rows = extract.valuation_rows(docs, build.raw(spark, root, "league_params"))
+    sinks.append_run(rows, os.path.join(out_root, "squad_snapshots"), run_id)
+    written = sinks.read_runs(spark, os.path.join(out_root, "squad_snapshots"))
+    written = rows.limit(0) if written is None else written.filter(F.col("run_id") == run_id)
     pages = extract.documents_of(docs, "squad").select("doc_id", "ingested_at")
-    empty = pages.join(typed.select("doc_id").distinct(), "doc_id", "left_anti").withColumn("reason", F.lit("no player rows"))
+    empty = pages.join(written.select("doc_id").distinct(), "doc_id", "left_anti").withColumn("reason", F.lit("no player rows"))
     sinks.append_run(empty, os.path.join(out_root, "valuation_page_failures"), run_id)
-    written = sinks.read_runs(spark, os.path.join(out_root, "squad_snapshots"))
-    if written is None:
-        return typed.select(*VALUATION_PAGE_COLUMNS).limit(0)
-    return written.filter(F.col("run_id") == run_id).select(*VALUATION_PAGE_COLUMNS)
+    return written.select(*VALUATION_PAGE_COLUMNS)
 
 
 WAGE_PAGE_COLUMNS = ["doc_id", "player_name", "club_name", "position_group", "wage_eur_weekly", "wage_eur_annual", "ingested_date"]
@@ -89,11 +88,7 @@ def ingest_wage_pages(spark: SparkSession, root: str, out_root: str | None = Non
     a data array are reported and the rest continue."""
     out_root = out_root or run_folder(spark, "ingest_wage_pages")
     docs = build.documents(spark, root)
-    leagues = build.raw(spark, root, "league_params").select(F.col("tournament_id").alias("_tid"), "league_name")
-    pages = extract.documents_of(docs, "wages").select(F.col("doc_id").alias("_doc"), "tournament_id", "ingested_at")
-    rows = extract.extract_wages(docs)
-    rows = rows.join(pages, rows["doc_id"] == pages["_doc"]).join(F.broadcast(leagues), F.col("tournament_id") == F.col("_tid"), "left")
-    rows = rows.select(*WAGE_PAGE_COLUMNS[:-1], "league_name", utc_date(F.col("ingested_at")).alias("ingested_date"))
+    rows = extract.wage_rows(docs, build.raw(spark, root, "league_params"))
     sinks.append_run(rows, os.path.join(out_root, "wage_reports"), run_id)
     sinks.append_run(extract.wage_pages_without_data(docs), os.path.join(out_root, "wage_page_failures"), run_id)
     written = sinks.read_runs(spark, os.path.join(out_root, "wage_reports"))
@@ -137,6 +132,60 @@ DESCRIPTIONS = {
 }
 
 
+def _store(df: DataFrame, out_root: str, name: str, target: str) -> DataFrame:
+    """Write a table as a new version in its declared layout and read it back with its own types."""
+    layer, parts, cluster = LAYOUT[name]
+    path = sinks.materialize(df, out_root, layer, name, target, parts, cluster, DESCRIPTIONS)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _with_appended(landed: DataFrame, path: str) -> DataFrame:
+    """A landed raw table together with the rows that jobs have appended under ``path``."""
+    appended = sinks.read_runs(landed.sparkSession, path)
+    return landed if appended is None else landed.unionByName(appended.select(*landed.columns))
+
+
+def refresh_valuations(spark: SparkSession, root: str, out_root: str | None = None, run_id: str = "landed", target: str = "dev") -> DataFrame:
+    """Append the landed squad pages to the raw valuations and rebuild the silver valuation table from both."""
+    out_root = out_root or run_folder(spark, "refresh_valuations")
+    ingest_valuation_pages(spark, root, out_root, run_id)
+    rows = _with_appended(build.raw(spark, root, "squad_snapshots"), os.path.join(out_root, "squad_snapshots"))
+    return _store(silver.latest_valuations(rows), out_root, "latest_valuations", target)
+
+
+def refresh_wages(spark: SparkSession, root: str, out_root: str | None = None, run_id: str = "landed", target: str = "dev") -> DataFrame:
+    """Append the landed wage pages to the raw wages and rebuild the silver wage table from both."""
+    out_root = out_root or run_folder(spark, "refresh_wages")
+    ingest_wage_pages(spark, root, out_root, run_id)
+    rows = _with_appended(build.raw(spark, root, "wage_reports"), os.path.join(out_root, "wage_reports"))
+    return _store(silver.latest_wages(rows), out_root, "latest_wages", target)
+
+
+def season_gaps(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """How complete every season is; ids of finished matches that lack any detail go to ``matches_to_fetch``."""
+    out_root = out_root or run_folder(spark, "season_gaps")
+    details = [build.raw(spark, root, t) for t in ("player_match_raw", "team_match_raw", "shots_raw")]
+    detailed = season_views.matches_with_details(build.latest_matches(spark, root), *details)
+    lacking = detailed.filter("status = 'finished' AND NOT (has_players AND has_team_stats AND has_shots)")
+    lacking.select("match_id", "tournament_id", "season_id", "has_players", "has_team_stats", "has_shots").write.mode(
+        "errorifexists").parquet(os.path.join(out_root, "matches_to_fetch"))
+    return season_views.season_gaps(detailed)
+
+
+def compact_raw_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rewrite the append-only raw tables without exactly repeated rows under ``out_root``, which then serves as a root itself."""
+    out_root = out_root or run_folder(spark, "compacted")
+    report = []
+    for name in RAW_DATASETS:
+        # As stored, so that columns and types beyond the declared ones stay.
+        landed = spark.read.parquet(table_path(root, name))
+        path = table_path(out_root, name)
+        landed.distinct().write.mode("errorifexists").parquet(path)
+        before, after = landed.count(), spark.read.parquet(path).count()
+        report.append((name, before, after, before - after))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint, rows_removed bigint")
+
+
 def refresh_tables(
     spark: SparkSession,
     root: str,
@@ -159,9 +208,7 @@ def refresh_tables(
     counts = []
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        layer, parts, cluster = LAYOUT[name]
-        path = sinks.materialize(df, out_root, layer, name, target, parts, cluster, DESCRIPTIONS)
-        stored = spark.read.parquet(path).select(*df.columns)
+        stored = _store(df, out_root, name, target)
         done[name] = stored
         counts.append((name, stored.count()))
         return stored
@@ -219,8 +266,8 @@ def snapshot_raw_tables(
     chosen = {}
     for t in tables:
         dataset = RAW_DATASETS.get(t, "other")
-        path = os.path.join(root, f"{t}.parquet")
-        chosen[t] = (dataset, build.raw(spark, root, t) if sinks.path_exists(spark, path) and t in RAW_DATASETS else None)
+        path = table_path(root, t)
+        chosen[t] = (dataset, spark.read.parquet(path) if sinks.path_exists(spark, path) else None)
     return sinks.snapshot_tables(spark, chosen, out_root, as_of)
 
 
