@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from touchline.llm import neighbours, quality, queries, similarity, toxicity
 from touchline.llm.page_text import BlockLabeller, extract_texts
@@ -64,6 +65,24 @@ def test_neighbours_are_found_and_odd_vectors_left_out(spark):
     assert [i for i, _ in found[0]] == list(range(300, 310))
 
 
+@pytest.mark.parametrize("groups", [200, 0])
+def test_neighbours_are_found_in_a_full_shard(spark, groups):
+    r = np.random.default_rng(6)
+    vectors = r.normal(size=(neighbours.SHARD, 64))
+    if groups:
+        vectors = r.normal(size=(groups, 64))[r.integers(0, groups, len(vectors))] + 0.3 * vectors
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = collections.defaultdict(set)
+    for row in neighbours.nearest_neighbours(table, table.where("vec_id % 40 = 0")).collect():
+        found[row.query_id].add(row.vec_id)
+    asked = np.arange(0, len(vectors), 40)
+    exact = vectors[asked] @ vectors.T
+    exact[np.arange(len(asked)), asked] = -np.inf
+    want = np.argsort(-exact, axis=1)[:, :20]
+    assert sum(len(found[q] & set(w)) for q, w in zip(asked, want, strict=True)) >= 0.9 * want.size
+
+
 def test_quality_is_learned_and_held_out(spark):
     r = random.Random(4)
     words = ["".join(r.choices("aeiorstnl", k=r.randint(2, 8))) for _ in range(300)]

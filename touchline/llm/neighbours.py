@@ -3,9 +3,11 @@
 Vectors are dealt by hash to shards of about ``SHARD`` nodes, so that any task
 holds a bounded part of them.  Within a shard every node starts with random
 neighbours.  Each round joins the graph with itself, which gives every node the
-neighbours of its neighbours, and keeps the nearest.  A query walks the graph of
-each shard greedily from a few entry points, always expanding the nearest nodes
-not yet expanded; the best of all shards are merged.
+neighbours of its neighbours, and keeps the nearest.  Where vectors form groups,
+such a graph falls apart into them, so every node of the finished graph also gets
+a few random links.  A query walks the graph of each shard greedily from the best
+of a wide random spread of nodes, always expanding the nearest nodes not yet
+expanded; the best of all shards are merged.
 
 Equal vectors are one node, however many they are, and are told apart only in
 the result.
@@ -32,7 +34,8 @@ QUERIES = 4096
 DEGREE = 14
 ROUNDS = 5
 BEAM = 160
-ENTRIES = 32
+ENTRIES = 2048
+LINKS = 6
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def greedy_search(matrix: np.ndarray, known: np.ndarray, queries: np.ndarray, be
     n, rows = len(matrix), np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), n + 1), bool)
     seen[:, n] = True
-    ids = np.broadcast_to(np.unique(np.linspace(0, n - 1, min(n, ENTRIES)).astype(np.int64)), (len(queries), min(n, ENTRIES)))
+    ids = np.broadcast_to(np.random.default_rng(n).permutation(n)[:ENTRIES], (len(queries), min(n, ENTRIES)))
     seen[rows, ids] = True
     scores = queries @ matrix[ids[0]].T
     scores, ids = _best(scores, ids, beam)
@@ -157,7 +160,8 @@ def _search(table: pa.Table, most: int) -> pa.Table:
     if len(asked) and len(nodes):
         vectors, wanted, n = _matrix(nodes["embedding"], np.float64), _matrix(asked["embedding"], np.float64), len(nodes)
         lists = [k.values.to_numpy() for k in nodes["known"]]
-        known = np.full((n + 1, max(1, *map(len, lists)) if len(lists) > 1 else 1), n)
+        known = np.full((n + 1, max(map(len, lists)) + LINKS), n)
+        known[:n, -LINKS:] = np.random.default_rng(n).integers(0, n, (n, LINKS))
         for i, k in enumerate(lists):
             known[i, : len(k)] = k
         names, own = nodes["node"].to_numpy(), asked["node"].to_numpy()
