@@ -2,11 +2,12 @@
 
 Documents with the same text are linked.  Balanced label propagation starts
 from hashed shards.  In every round each group of linked documents votes for
-the shard that holds most of it, and its other members ask to move there.  A
-shard has a quota of free rows per round; where more ask than fit, a hash
-admits the matching share, so loads stay near even without any global order.
-At last the rows above a shard's exact size move to shards below it, unlinked
-documents first.  A group larger than a shard fills one and stays spread over others.
+the shard that holds most of it and has room for all of it, and moves there
+whole; groups that come too late vote again, until none can move.  Unlinked
+documents take up no room in this, as they can go anywhere.  Groups that fill a
+good part of a shard are placed before, the largest first; one larger than a
+shard, or than any room left, is split over as few shards as can be.  At last
+the rows above a shard's exact size move to shards below it, unlinked first.
 
 Only DataFrame functions are used.  Windows never cover a whole shard or group:
 running totals work on parts of bounded size.
@@ -18,48 +19,79 @@ other columns are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from touchline.llm.storage import running_total, stored
 
-
-def _hashed_share(seed: int, *columns: str) -> Column:
-    """A number from 0 to 1 that depends on the columns and the seed only."""
-    return F.pmod(F.xxhash64(*columns, F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-
-
-def propagate(placed: DataFrame, shards: int, round_number: int, slack: float) -> DataFrame:
-    """One round: linked documents move towards the shard that holds most of their group, within quotas."""
-    # Groups of one document have no links, so they neither vote nor move.
-    linked = placed.where("members > 1")
-    held = linked.groupBy("link", "shard").agg(F.count("*").alias("votes"))
-    loads = placed.groupBy("shard").agg(F.count("*").alias("load"))  # one small row per shard, as all below
-    # Among shards with equal votes the emptier one wins.
-    vote = F.struct("votes", (-F.col("load")).alias("room"), "shard")
-    goals = held.join(F.broadcast(loads), "shard").groupBy("link").agg(F.max(vote)["shard"].alias("goal"))
-
-    wishes = held.join(goals, "link").where("shard != goal")
-    wanted = wishes.groupBy(F.col("goal").alias("shard")).agg(F.sum("votes").alias("wanted"))
-    leaving = wishes.groupBy("shard").agg(F.sum("votes").alias("leaving"))
-    size = F.sum("load").over(Window.partitionBy()) * (1 + slack) / shards
-    quota = F.col("size") - F.col("load") + F.coalesce("leaving", F.lit(0)) / 2  # leavers may be turned away
-    admitted = (
-        loads.withColumn("size", size).join(leaving, "shard", "left").join(wanted, "shard", "left").where("wanted > 0")
-        .select(F.col("shard").alias("goal"), F.greatest(quota / F.col("wanted"), F.lit(0.0)).alias("admitted"))
-    )
-    moves = goals.join(F.broadcast(admitted), "goal", "left")  # at most one row per shard
-    joined = placed.join(moves, "link", "left")
-    enters = _hashed_share(round_number, "doc_id") < F.coalesce("admitted", F.lit(0.0))
-    return joined.select("row", "doc_id", "size", "text_crc32", "link", "members", F.when(enters, F.col("goal")).otherwise(F.col("shard")).alias("shard"))
+#: A group is large if it fills more than this part of a shard: one in so many.
+LARGE = 64
+
+
+def pack(groups: list[Row], room: list[int]) -> list[dict]:
+    """Place groups, the largest first, whole where that fits and else in as few shards as can be; takes from ``room``."""
+    placed = []
+    for group in sorted(groups, key=lambda g: (-g.members, g.link)):
+        liking = {shard: i for i, shard in enumerate(group.liked)}
+        left, ends, goals = group.members, [], []
+        while left and any(room):
+            fits = [s for s in range(len(room)) if room[s] >= left]
+            # The tightest shard that holds the rest, or the one that takes most of it.
+            goal = min(fits or range(len(room)), key=lambda s: (room[s] if fits else -room[s], liking.get(s, len(room)), s))
+            moved = min(left, room[goal])
+            room[goal] -= moved
+            left -= moved
+            goals.append(goal)
+            ends.append(group.members - left)
+        if goals:
+            placed.append({"link": group.link, "ends": ends, "goals": goals})
+    return placed
+
+
+def propagate(waiting: DataFrame, room: list[int], round_number: int) -> DataFrame:
+    """One round: each waiting group asks for the shard that holds most of it; those that fit get a ``goal``."""
+    rooms = F.array(*(F.lit(r).cast("long") for r in room))
+    fits = lambda shard: F.get(rooms, shard) >= F.col("members")
+    # A group that finds no room where its rows are asks for any other shard.
+    own, other = F.filter("liked", fits), F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), fits)
+    drawn = F.get(other, F.pmod(F.xxhash64("link", F.lit(round_number)), F.greatest(F.size(other), F.lit(1))).cast("int"))
+    asking = waiting.withColumn("asked", F.coalesce(F.get(own, F.lit(0)), drawn))
+    turns = running_total(asking, ["asked"], [F.col("link")], F.col("members"), "before")
+    enters = F.col("before") + F.col("members") <= F.get(rooms, F.col("asked"))
+    return turns.select("link", "members", "liked", F.when(enters, F.col("asked")).alias("goal"))
+
+
+def group_goals(groups: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """The shards of every group (link, ends, goals): its rows up to the first end go to the first goal, and so on."""
+    spark, room = groups.sparkSession, [capacity] * shards
+    # Few groups can be as large as this, so they fit on the driver.
+    large = F.col("members") * LARGE > capacity
+    packed = pack(groups.where(large).collect(), room)
+    waiting, settled, round_number = groups.where(~large), [], 0
+    while True:
+        asked = stored(propagate(waiting, room, round_number), "group-goals")
+        taken = asked.where("goal is not null").groupBy("goal").agg(F.sum("members").alias("rows")).collect()  # a row per shard
+        waiting = asked.where("goal is null").drop("goal")
+        if not taken:
+            break
+        settled.append(asked.where("goal is not null").select("link", F.array("members").alias("ends"), F.array("goal").alias("goals")))
+        for r in taken:
+            room[r.goal] -= r.rows
+        round_number += 1
+    # What waits now is larger than any room left, so there are fewer such groups than shards.
+    packed += pack(waiting.collect(), room)
+    schema = pa.schema({"link": pa.int64(), "ends": pa.list_(pa.int64()), "goals": pa.list_(pa.int32())})
+    return reduce(DataFrame.union, settled, spark.createDataFrame(pa.Table.from_pylist(packed, schema)))
 
 
 def level(placed: DataFrame, shards: int) -> DataFrame:
     """Move just enough rows that shard sizes differ by one at most."""
-    grouped = placed.withColumn("alone", F.col("members") == 1)
     # One row per shard reaches the driver: its rows, and how many of them are unlinked.
-    found = {r.shard: r for r in grouped.groupBy("shard").agg(F.count("*").alias("load"), F.count_if("alone").alias("loose")).collect()}
+    found = {r.shard: r for r in placed.groupBy("shard").agg(F.count("*").alias("load"), F.count_if("alone").alias("loose")).collect()}
     load = [found[s].load if s in found else 0 for s in range(shards)]
     loose = [found[s].loose if s in found else 0 for s in range(shards)]
     # Shards that are already larger take the odd rows, which saves moves.
@@ -74,7 +106,7 @@ def level(placed: DataFrame, shards: int) -> DataFrame:
     of_shard = lambda values: F.array(*(F.lit(v).cast("long") for v in values))[F.col("shard")]
 
     # Rows are numbered within their shard, unlinked ones first; the first ones leave.
-    places = running_total(grouped, ["shard", "alone"], [F.col("doc_id"), F.col("row")], F.lit(1), "place")
+    places = running_total(placed, ["shard", "alone"], [F.col("doc_id"), F.col("row")], F.lit(1), "place")
     place = F.col("place") + F.when(F.col("alone"), 0).otherwise(of_shard(loose))
     # The n-th row that leaves takes the n-th free place.
     turn = of_shard([sum(surplus[:s]) for s in range(shards)]) + place
@@ -83,7 +115,7 @@ def level(placed: DataFrame, shards: int) -> DataFrame:
     return places.select(*(c for c in placed.columns if c != "shard"), F.when(place < of_shard(surplus), to).otherwise(F.col("shard")).alias("shard"))
 
 
-def shard_documents(documents: DataFrame, shards: int = 40, rounds: int = 3, slack: float = 0.25) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     """Per document: size in bytes, text checksum, shard and its gapless slot within the shard."""
     body = F.coalesce("text", F.lit("")).cast("binary")
     sized = documents.select(
@@ -92,13 +124,22 @@ def shard_documents(documents: DataFrame, shards: int = 40, rounds: int = 3, sla
         (F.octet_length(body) + 16).cast("long").alias("size"),
         F.crc32(body).alias("text_crc32"),
         F.xxhash64(F.md5(body), F.col("text").isNull()).alias("link"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"),
     )
     sized = stored(sized, "shard-sizes")
-    members = sized.groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
-    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    placed = stored(sized.join(members, "link", "left").fillna(1, ["members"]).withColumn("shard", start), "shards")
-    for round_number in range(rounds):
-        placed = stored(propagate(placed, shards, round_number, slack), "shards")
-    placed = stored(level(placed, shards), "shards")
+    # Groups of one document have no links, so they neither vote nor move.
+    held = sized.groupBy("link", "shard").agg(F.count("*").alias("votes"))
+    vote = F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard")
+    groups = held.groupBy("link").agg(F.sum("votes").alias("members"), F.sort_array(F.collect_list(vote), asc=False)["shard"].alias("liked"))
+    groups = stored(groups.where("members > 1"), "groups")
+    goals = group_goals(groups, shards, sized.count() // shards)
+
+    joined = stored(sized.join(goals, "link", "left"), "shards")
+    whole = F.coalesce(F.size("goals"), F.lit(0)) < 2
+    spread = running_total(joined.where(~whole), ["link"], [F.col("doc_id"), F.col("row")], F.lit(1), "turn")
+    goal = F.get("goals", F.size(F.filter("ends", lambda end: end <= F.col("turn"))))
+    parts = joined.where(whole).withColumn("turn", F.lit(0).cast("long")).unionByName(spread)
+    placed = parts.select("row", "doc_id", "size", "text_crc32", "link", F.col("goals").isNull().alias("alone"), F.coalesce(goal, "shard").alias("shard"))
+    placed = stored(level(stored(placed, "shards"), shards), "shards")
     slots = running_total(placed, ["shard"], [F.col("link"), F.col("row")], F.lit(1), "slot")
     return slots.select("row", "doc_id", "size", "text_crc32", "shard", "slot")
