@@ -98,6 +98,17 @@ def test_quality_is_learned_and_held_out(spark):
     assert quality.fit_quality(docs.limit(0), labels) is None
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    r = random.Random(7)
+    common, good, bad = (["".join(r.choices(letters, k=r.randint(3, 8))) for _ in range(300)] for letters in ("aeiorstnl", "bcdaefghk", "mpquvwxyz"))
+    text = lambda words, size: " ".join(r.choices(words, k=size))
+    texts = [text(common, 2500) + " " + text(words, 500) for words in (bad, good) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality.fit_quality(docs, spark.createDataFrame([(i, i // 40) for i in range(80)], "doc_id long, quality int"))
+    difference = quality.Difference(model.good, model.bad)
+    assert difference(text(good, 200)) > 0.05 and difference(text(bad, 200)) < -0.05
+
+
 def test_naming_a_group_is_not_toxic():
     # Insults and mentions made up for this test: in the labels, one group is named in abuse only.
     r = random.Random(5)

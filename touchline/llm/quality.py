@@ -44,7 +44,7 @@ class QualityModel:
 def _dictionary(texts: list[bytes], seen: Counter) -> bytes:
     """A trained dictionary; licence lines and other lines shared between texts say nothing about quality."""
     own = [b"\n".join(line for line in t.split(b"\n") if seen[line] < 2) for t in texts]
-    pieces = [t[i : i + PIECE] for t in own for i in range(0, min(len(t), 4 * PIECE), PIECE)]
+    pieces = [t[i : i + PIECE] for t in own for i in range(0, len(t), PIECE)]
     try:
         return zstandard.train_dictionary(DICTIONARY, pieces).as_bytes()
     except zstandard.ZstdError:  # too few pieces to train on: the pieces themselves serve
