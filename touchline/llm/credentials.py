@@ -1,7 +1,7 @@
 """Find credentials in text: known forms by pattern, unknown ones by randomness.
 
 Three patterns find assignments such as ``token = ...``, cloud access keys and
-long hexadecimal strings.  Every other run of key-like characters goes through
+long hexadecimal strings.  What they leave of runs of key-like characters goes through
 a battery of tests under the encoding it seems to use (hex, base32, base64 or
 alphanumeric): a chi-squared test that its characters are spread evenly over
 the alphabet, a runs test on changes of character class, and a test of serial
@@ -94,6 +94,18 @@ def randomness_p_value(run: str) -> tuple[str, float]:
     return encoding, 1.0 if serial > MOST_CORRELATION else _tail((even + runs) / 2)
 
 
+def _outside(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a run outside the spans ``taken``, without the sign that joins them to a span."""
+    for a, b in taken:
+        if a >= end:
+            break
+        if a > start:
+            yield start, a - (text[a - 1] in "+/-_")
+        if b > start:
+            start = b + (text[b : b + 1] in ("+", "/", "-", "_"))
+    yield start, end
+
+
 def scan_text(text: str) -> tuple[list[dict], list[int]]:
     """Spans in order of start and kind, and how many runs of each length band were tested."""
     known = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -103,17 +115,17 @@ def scan_text(text: str) -> tuple[list[dict], list[int]]:
     taken = sorted((a, b) for _, a, b in known)
     tests = [0] * len(BANDS)
     for m in CANDIDATE.finditer(text):
-        a, b = m.span()
-        while taken and taken[0][1] <= a:
+        while taken and taken[0][1] <= m.start():
             taken.pop(0)
-        if taken and taken[0][0] < b:
-            continue
-        band = sum(b - a >= least for least in BANDS) - 1
-        tests[band] += 1
-        encoding, p = randomness_p_value(m[0])
-        if p < 0.1:
-            step = min(STEPS, int(-10 * math.log10(max(p, 1e-30))))
-            rows.append({"kind": encoding, "start": a, "end": b, "p_step": step, "band": band})
+        for a, b in _outside(text, *m.span(), taken):
+            if b - a < BANDS[0]:
+                continue
+            band = sum(b - a >= least for least in BANDS) - 1
+            tests[band] += 1
+            encoding, p = randomness_p_value(text[a:b])
+            if p < 0.1:
+                step = min(STEPS, int(-10 * math.log10(max(p, 1e-30))))
+                rows.append({"kind": encoding, "start": a, "end": b, "p_step": step, "band": band})
     order = {kind: i for i, kind in enumerate(KNOWN)}
     return sorted(rows, key=lambda r: (r["start"], order.get(r["kind"], len(KNOWN)))), tests
 
