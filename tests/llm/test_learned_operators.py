@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from touchline.llm import neighbours, quality, queries, similarity, toxicity
+from touchline.llm.page_blocks import page_blocks
 from touchline.llm.page_text import BlockLabeller, extract_texts
 
 
@@ -133,3 +134,12 @@ def test_main_text_of_pages():
     texts = extract_texts([page, None, "", "<nav><a href='/'>Home</a></nav>"], BlockLabeller().fit())
     assert texts[0] == "A long & quiet day\nFirst paragraph with bold words.\nSecond one, rather longer than the first, to read at leisure."
     assert texts[1:3] == ["", ""]
+
+
+def test_elements_without_end_tag_hide_no_article():
+    texts = lambda page: [b.text for b in page_blocks(page)]
+    for name in ("select", "object", "svg", "noscript", "template"):
+        assert "Article" in texts(f"<body><{name}><p>Article</p></body>")
+        assert texts(f"<div><{name}><b>x</b></div><p>Article</p><{name}>y</{name}><p>End</p>") == ["Article", "End"]
+        assert texts(f"<{name}><{name}>x</{name}><p>y</p></{name}><p>Article</p>") == ["Article"]
+    assert texts("<p>Article</p><script><p>x</p>") == ["Article"]

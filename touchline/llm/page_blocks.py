@@ -20,8 +20,10 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style noscript template textarea title svg iframe object select".split())
+#: Elements whose content is not markup and not text of the page.
+RAW = frozenset("script style textarea title iframe".split())
+#: Elements whose content is markup, but not text of the page.
+HIDDEN = frozenset("noscript template svg object select".split())
 
 
 #: Elements that a sibling of the same name ends.
@@ -47,6 +49,8 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = [("", ())]  # open elements, each with the path down to it
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    hidden = 0  # how many elements are open around the outermost hidden one
+    last_ends: dict[str, int] = {}  # where the last end tag of a hidden element starts
 
     def close() -> None:
         nonlocal linked
@@ -59,7 +63,7 @@ def page_blocks(page: str) -> list[Block]:
     while m := next(found, None):
         ends, name, attributes = m.groups()
         name = name and name.lower()
-        if m.start() > at:
+        if m.start() > at and not hidden:
             piece = page[at : m.start()]
             pieces.append(piece)
             linked += len(piece) if in_link else 0
@@ -77,17 +81,25 @@ def page_blocks(page: str) -> list[Block]:
             opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
             if opened:
                 del stack[opened:]
+                hidden = hidden if len(stack) > hidden else 0
         elif attributes.endswith("/") or name in VOID:
             continue
-        elif name in HIDDEN:
+        elif name in RAW:
             # All up to the end tag is hidden, even what looks like markup.
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             found = MARKUP.finditer(page, at)
         else:
+            if name in HIDDEN:
+                if name not in last_ends:
+                    last_ends[name] = max((e.start() for e in re.finditer(rf"</{name}\b", page, re.IGNORECASE)), default=-1)
+                if last_ends[name] < at:
+                    continue  # never closed, so it hides nothing
+                hidden = hidden or len(stack)
             if stack[-1][0] == name and name in OPEN_ENDED:
                 stack.pop()
             stack.append((name, stack[-1][1] + _names(name, attributes)))
-    pieces.append(page[at:])
+    if not hidden:
+        pieces.append(page[at:])
     close()
     return blocks
