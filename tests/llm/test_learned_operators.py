@@ -45,6 +45,15 @@ def test_no_documents_have_no_classes(spark):
     assert similarity.similar_documents(empty).count() == 0
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, text("a")), (2, text("b")), (2, text("b")), (3, text("a")), (3, text("c")), (None, text("c")), (None, text("d")), (5, ""), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = similarity.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([rows[i] for i in (0, 1, 4, 6, 7, 8)])
+
+
 def test_neighbours_are_found_and_odd_vectors_left_out(spark):
     r = np.random.default_rng(3)
     vectors = r.normal(size=(400, 16)).astype(np.float32)

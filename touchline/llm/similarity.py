@@ -276,6 +276,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Of every class of similar documents only the one with the smallest id stays; rows without an id stay too."""
-    extra = similar_documents(documents).where("component_id != doc_id").select("doc_id").distinct()
-    return documents.join(small_or_shuffled(extra), "doc_id", "left_anti")
+    """Of every class of similar rows only the one with the smallest id stays, the first of those with equal ids.
+
+    Rows are told apart by a stored number, as ids may be repeated or missing; missing ids come last.
+    """
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_class"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = numbered.select("_row", "doc_id").join(classes, "_row").groupBy("_class").agg(F.min(order)["_row"].alias("_row"))
+    extra = stored(numbered.select("_row").join(first, "_row", "left_anti"), "near-duplicates")
+    return numbered.join(small_or_shuffled(extra), "_row", "left_anti").select(*documents.columns)
