@@ -45,6 +45,14 @@ def test_no_documents_have_no_classes(spark):
     assert similarity.similar_documents(empty).count() == 0
 
 
+def test_shingles_between_groups_are_found_without_gathering_them(spark, capsys):
+    rows = [(i, 1, 9, 7) for i in range(50)] + [(50, 1, 9, 8), (51, 2, 9, 8), (52, 2, 9, 9)]
+    found = similarity.shared_between_groups(spark.createDataFrame(rows, "set_id long, grp long, size long, token long"))
+    assert sorted(map(tuple, found.collect())) == [(50, 1, 9, 8), (51, 2, 9, 8)]
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_near_duplicates_are_dropped_row_by_row(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(30))
     rows = [(1, text("a")), (2, text("b")), (2, text("b")), (3, text("a")), (3, text("c")), (None, text("c")), (None, text("d")), (5, ""), (6, None)]

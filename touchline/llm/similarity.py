@@ -228,13 +228,22 @@ def _least_shared(size: Column, other: Column) -> Column:
     return F.greatest(F.floor((size + other) * 4 / 9 - F.greatest(size, other) * 0.8 - 1e-6), F.lit(1))
 
 
+def shared_between_groups(rare: DataFrame) -> DataFrame:
+    """Rows (set_id, grp, size, token) of the shingles that sets of several groups hold.
+
+    A shingle may be in a large part of all sets, so its groups are compared by
+    partial aggregates and its rows are never gathered.
+    """
+    spread = rare.groupBy("token").agg(F.min("grp").alias("least"), F.max("grp").alias("most")).where("least < most")
+    return rare.join(small_or_shuffled(stored(spread.select("token"), "spread-shingles")), "token", "left_semi").select("set_id", "grp", "size", "token")
+
+
 def further_links(documents: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between the classes of ``groups`` (set_id, grp, class), found through the token-group matrix."""
     rare = rare_shingles(documents, common_shingles(sets)).join(groups.select("set_id", "grp"), "set_id")
-    rare = rare.select("set_id", "grp", "size", F.explode("tokens").alias("token"))
-    same = Window.partitionBy("token")
-    between = rare.withColumns({"least": F.min("grp").over(same), "most": F.max("grp").over(same)}).where("least < most")
-    between = stored(between.select("set_id", "grp", "size", "token"), "shared-shingles")
+    rare = stored(rare.select("set_id", "grp", "size", "tokens"), "rare-shingles")
+    between = shared_between_groups(rare.select("set_id", "grp", "size", F.explode("tokens").alias("token")))
+    between = stored(between, "shared-shingles")
 
     matrix = between.groupBy("token", "grp").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     x, g = between.alias("x"), matrix.alias("g")
