@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import archives, credentials, decontamination, mixing, neighbours, page_text, quality, sharding, similarity, toxicity
+from touchline.llm import archives, credentials, decontamination, mixing, neighbours, page_text, quality, repeats, sharding, similarity, toxicity
 from touchline.llm.storage import read_table, shared_folder
 
 
@@ -100,3 +100,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The twenty nearest vectors for every twentieth id."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much of it earlier documents hold, and the hash of the rest."""
+    cut = repeats.cut_repeats(read_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
