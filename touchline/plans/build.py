@@ -251,21 +251,11 @@ def split_training_set(spark: SparkSession, root: str) -> DataFrame:
     return wages.split_training_set(wage_training_set(spark, root))
 
 
-def fit_wage_model(spark: SparkSession, root: str) -> DataFrame:
-    model = wages.fit_wage_model(split_training_set(spark, root))
-    return wages.coefficients(model, spark)
-
-
 def evaluate_wage_model(spark: SparkSession, root: str) -> DataFrame:
     split = split_training_set(spark, root)
     return wages.evaluate_wage_model(wages.fit_wage_model(split), split)
 
 
-def predict_wages(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    model = wages.fit_wage_model(split_training_set(spark, root))
-    return wages.predict_wages(model, raw(spark, root, "squad_snapshots"), raw(spark, root, "league_params"), as_of)
-
-
 def prediction_summary(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     est = raw(spark, root, "wage_estimates_raw")
     day = est.select(F.max("prediction_date")).scalar() if run_date is None else run_date

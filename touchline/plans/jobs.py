@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_AS_OF, FOCAL_CLUB_TEXT
-from touchline.operators import archetypes, extract, gold, quality, season_views, silver, wages
+from touchline.operators import archetypes, extract, gold, linkage, quality, season_views, silver, wages
 from touchline.plans import build
 from touchline.plans.session import run_folder
 from touchline.sources import sinks
-from touchline.sources.tables import table_path
+from touchline.sources.schemas import RAW_SCHEMAS
+from touchline.sources.tables import load_seed, table_path
 
 MATCH_COLUMNS = [
     "match_id", "match_date", "match_round", "tournament_id", "season_id", "league_name", "home_team_id",
@@ -271,10 +272,8 @@ def snapshot_raw_tables(
     return sinks.snapshot_tables(spark, chosen, out_root, as_of)
 
 
-def wage_estimation_run(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Training set, split, fit, holdout evaluation, scoring and appended
-    predictions, with coefficients, metrics and the run summary written."""
-    out_root = out_root or run_folder(spark, "wage_estimation")
+def _fitted_wage_model(spark: SparkSession, root: str, out_root: str) -> tuple[wages.WageModel, DataFrame]:
+    """Fit the wage model and store it with its coefficients and the split into training and holdout rows."""
     split = wages.split_training_set(build.wage_training_set(spark, root))
     split_path = os.path.join(out_root, "wage_training_split")
     split.write.mode("errorifexists").parquet(split_path)
@@ -282,13 +281,73 @@ def wage_estimation_run(spark: SparkSession, root: str, out_root: str | None = N
     model = wages.fit_wage_model(split)
     model.pipeline.write().save(os.path.join(out_root, "wage_model"))
     wages.coefficients(model, spark).write.mode("errorifexists").parquet(os.path.join(out_root, "wage_model_coefficients"))
-    wages.evaluate_wage_model(model, split).write.mode("errorifexists").parquet(os.path.join(out_root, "wage_model_evaluation"))
+    return model, split
+
+
+def _appended_predictions(spark: SparkSession, root: str, model: wages.WageModel, out_root: str, as_of: str) -> DataFrame:
+    """Append this run's predictions to the estimates table; a rerun on the same day replaces them."""
     predictions = wages.predict_wages(model, build.raw(spark, root, "squad_snapshots"), build.raw(spark, root, "league_params"), as_of)
-    est_path = os.path.join(out_root, "wage_estimates_raw")
-    sinks.append_run(predictions, est_path, as_of)
-    appended = sinks.read_runs(spark, est_path).filter(F.col("run_id") == as_of).drop("run_id")
+    path = os.path.join(out_root, "wage_estimates_raw")
+    sinks.append_run(predictions, path, as_of)
+    appended = sinks.read_runs(spark, path)
+    return predictions.limit(0) if appended is None else appended.filter(F.col("run_id") == as_of).select(*predictions.columns)
+
+
+def fit_wage_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Fit and store the wage model; returns its coefficients."""
+    model, _ = _fitted_wage_model(spark, root, out_root or run_folder(spark, "wage_model"))
+    return wages.coefficients(model, spark)
+
+
+def predict_wages(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Score every current valuation and append the predictions to the estimates table."""
+    out_root = out_root or run_folder(spark, "wage_predictions")
+    model = wages.fit_wage_model(build.split_training_set(spark, root))
+    return _appended_predictions(spark, root, model, out_root, as_of)
+
+
+def wage_estimation_run(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Training set, split, fit, holdout evaluation, scoring and appended
+    predictions, with coefficients, metrics and the run summary written."""
+    out_root = out_root or run_folder(spark, "wage_estimation")
+    model, split = _fitted_wage_model(spark, root, out_root)
+    wages.evaluate_wage_model(model, split).write.mode("errorifexists").parquet(os.path.join(out_root, "wage_model_evaluation"))
+    appended = _appended_predictions(spark, root, model, out_root, as_of)
     wages.prediction_summary(appended, as_of).write.mode("errorifexists").parquet(os.path.join(out_root, "prediction_summary"))
-    return appended.select(*predictions.columns)
+    return appended
+
+
+def refresh_club_aliases(spark: SparkSession, root: str, list_path: str, out_root: str | None = None) -> DataFrame:
+    """Renew both providers' club ids in the hand-kept alias list and write it back as CSV, with a coverage report.
+
+    ``list_path`` is the CSV list, or the version that an earlier run wrote.
+    Names, scores and methods stay as they are kept; an alias that resolves to no
+    club loses its old id.  The list goes to ``club_aliases`` under ``out_root``
+    and the report to ``club_link_report``.
+    """
+    out_root = out_root or run_folder(spark, "club_aliases")
+    schema = RAW_SCHEMAS["club_aliases"]
+    matches, valuations = build.latest_matches(spark, root), build.latest_valuations(spark, root)
+    resolved = linkage.resolve_club_ids(load_seed(spark, list_path, schema), matches, valuations)
+    ids = {"sofascore_team_id": F.col("resolved_team_id"), "tm_club_id": F.col("resolved_club_id")}
+    written = sinks.export_csv(resolved.withColumns(ids).select(*schema.fieldNames()), os.path.join(out_root, "club_aliases"))
+    renewed = load_seed(spark, written, schema)
+    report = renewed.withColumnsRenamed({"sofascore_team_id": "resolved_team_id", "tm_club_id": "resolved_club_id"})
+    sinks.append_run(linkage.club_link_report(report, matches, valuations), os.path.join(out_root, "club_link_report"), "newest")
+    return renewed
+
+
+def player_crosswalk(spark: SparkSession, root: str, out_root: str | None = None, as_of: str = DEFAULT_AS_OF, scorer: str = "wratio") -> DataFrame:
+    """Link players across providers and publish the links as CSV, with a report of rows per method and coverage.
+
+    Rows go to ``player_crosswalk`` under ``out_root`` and the report to ``player_crosswalk_report``.
+    """
+    out_root = out_root or run_folder(spark, "player_crosswalk")
+    links = build.player_crosswalk(spark, root, as_of, scorer)
+    written = load_seed(spark, sinks.export_csv(links, os.path.join(out_root, "player_crosswalk")), links.schema, keep_empty=True)
+    report = linkage.crosswalk_report(written, build.latest_player_stats(spark, root))
+    sinks.append_run(report, os.path.join(out_root, "player_crosswalk_report"), as_of)
+    return written
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.common import utc_date
 from touchline.sources.schemas import RAW_SCHEMAS
+from touchline.sources.tables import CSV_FORMAT
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,16 +63,18 @@ def append_run(df: DataFrame, path: str, run_id: str, run_ts: datetime | None =
 
     Readers (:func:`read_runs`) keep only the newest attempt of each run, so
     rerunning the same run replaces its rows without a second copy and without
-    deleting anything.  An empty batch writes nothing.  Returns rows written.
+    deleting anything.  An empty batch writes nothing, unless it replaces an
+    earlier attempt.  Returns rows written.
     """
     stamped = clean_batch(df)
     if "ingested_at" not in df.columns and run_ts is not None:
         stamped = stamped.withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
     if "ingested_date" not in df.columns and "ingested_at" in stamped.columns:
         stamped = stamped.withColumn("ingested_date", utc_date(F.col("ingested_at")))
-    if stamped.isEmpty():
+    run = os.path.join(path, f"run_id={run_id}")
+    if stamped.isEmpty() and not path_exists(stamped.sparkSession, run):
         return 0
-    target = os.path.join(path, f"run_id={run_id}", f"v={_stamp()}")
+    target = os.path.join(run, f"v={_stamp()}")
     stamped.write.mode("errorifexists").parquet(target)
     return stamped.sparkSession.read.parquet(target).count()
 
@@ -94,9 +97,15 @@ def read_runs(spark: SparkSession, path: str, schema=None, before: str | None =
     return out
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a headed UTF-8 CSV extract to a new folder."""
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+def export_csv(df: DataFrame, folder: str) -> str:
+    """Write a table as headed UTF-8 CSV with CRLF line ends, as a new version under ``folder``; returns its path.
+
+    NULL is an empty field and empty text a quoted one, so that
+    :func:`~touchline.sources.tables.load_seed` gives back what was written.
+    """
+    path = os.path.join(folder, f"v={_stamp()}")
+    df.write.mode("errorifexists").options(**CSV_FORMAT, lineSep="\r\n", nullValue="", emptyValue='""').csv(path)
+    return path
 
 
 def snapshot_tables(
