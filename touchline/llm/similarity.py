@@ -45,8 +45,8 @@ from touchline.llm.storage import small_or_shuffled, stored
 WORDS = 5
 #: Pairs of odd factors that turn shingle hashes into independent orders.
 ORDERS = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0x165667B19E3779F9, 0x27D4EB2F165667C5), (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
-#: A shingle found in so many texts of one batch is counted as common.
-COMMON = 5
+#: A shingle found in so many different texts of one batch is counted as common.
+COMMON = 2
 #: Members and queries of a group that one task compares at once.
 MEMBERS, QUERIES = 256, 1024
 #: Sets of a first group that all others in it are compared with.
@@ -71,14 +71,15 @@ def document_sets(documents: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys, kept = [], [], [], []
+            sizes, ids, keys, kept = [], [], [], {}
             for s in shingle_sets(batch["text"], WORDS):
                 sizes.append(len(s))
                 ids.append(_set_id(s) if len(s) else None)
                 lows = [[int((s * np.uint64(f)).min()) for f in pair] for pair in ORDERS] if len(s) else []
                 keys.append([hash((i, *pair)) for i, pair in enumerate(lows)])
-                kept.append(s)
-            tokens = np.sort(np.concatenate(kept)) if kept else np.zeros(0, np.uint64)
+                kept[ids[-1]] = s
+            # Equal sets count once, so that what many copies of one text hold is not taken for common.
+            tokens = np.sort(np.concatenate(list(kept.values()))) if kept else np.zeros(0, np.uint64)
             ends = np.flatnonzero(np.append(tokens[1:] != tokens[:-1], len(tokens) > 0))
             counts = np.diff(ends, prepend=-1)
             often = counts >= COMMON
@@ -100,7 +101,7 @@ def common_shingles(sets: DataFrame, most: int = 500_000) -> tuple[np.ndarray, n
     the same links, so the bound on their number costs time at most.
     """
     pairs = sets.where(F.size("common") > 0).select(F.explode(F.arrays_zip("common", "counts")).alias("c"))
-    total = pairs.groupBy(F.col("c.common").alias("token")).agg(F.sum("c.counts").alias("n")).where(F.col("n") >= 4 * COMMON)
+    total = pairs.groupBy(F.col("c.common").alias("token")).agg(F.sum("c.counts").alias("n")).where(F.col("n") >= 2 * COMMON)
     rows = total.orderBy(F.desc("n"), "token").limit(most).toPandas()
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
