@@ -15,16 +15,18 @@ columns of the documents are kept.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.hashing import LETTERS, Words, hashed_words, windows
+from touchline.llm.storage import stored
 
 PASSAGES = "array<struct<first_word:int,end_word:int,item_id:string>>"
+PLACES = pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32()), ("item_id", pa.string())]))
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SIEVE_BITS = np.uint64((1 << 22) - 1)
 
@@ -55,21 +57,36 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
     return items.where("item_id is not null").mapInArrow(cut, "length int, hash long, phrase binary, item_id string").distinct()
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = 200_000) -> DataFrame:
-    """Add ``word_count`` and ``passages``: each place where a benchmark window occurs in ``text``."""
+def _passes(benchmark: DataFrame, window: int, max_windows: int) -> list[DataFrame]:
+    """The benchmark's windows in parts of about ``max_windows``, each searched in a pass of its own."""
     grams = benchmark_windows(benchmark, window)
     passes = max(1, -(-grams.count() // max_windows))
-    found = documents.withColumns({"word_count": F.lit(0).cast("long"), "passages": F.array().cast(PASSAGES)})
-    for part in range(passes):
-        found = _scan(found, grams.where(F.pmod(F.xxhash64("hash"), F.lit(passes)) == part).collect())
+    return [grams.where(F.pmod(F.xxhash64("hash"), F.lit(passes)) == part) for part in range(passes)]
+
+
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = 200_000) -> DataFrame:
+    """Add ``word_count`` and ``passages``: each place where a benchmark window occurs in ``text``.
+
+    Columns of these names are replaced.
+    """
+    found = None
+    for grams in _passes(benchmark, window, max_windows):
+        scan = _scan(documents.sparkSession, grams.collect())(F.col("text"))
+        if found is None:
+            found = documents.withColumn("passages", scan)
+            found = found.withColumns({"word_count": F.col("passages.word_count"), "passages": F.col("passages.passages")})
+        else:
+            # Stored between passes, so that only one part of the windows is held at a time.
+            found = stored(found, "passages").withColumn("passages", F.concat("passages", scan["passages"]))
     return found
 
 
-def _scan(documents: DataFrame, grams: list) -> DataFrame:
+def _scan(spark: SparkSession, grams: list) -> Callable[[Column], Column]:
+    """A function that gives the number of words in a text and the places of the windows ``grams`` in it."""
     known: dict[tuple[int, int], list[tuple[bytes, str]]] = {}
     for g in grams:
         known.setdefault((g.length, g.hash), []).append((bytes(g.phrase), g.item_id))
-    shared = documents.sparkSession.sparkContext.broadcast(known)
+    shared = spark.sparkContext.broadcast(known)
 
     def matches(words: Words, length: int, sieve: np.ndarray) -> Iterator[tuple[int, dict]]:
         hashes = windows(words.hashes, length)
@@ -82,23 +99,22 @@ def _scan(documents: DataFrame, grams: list) -> DataFrame:
                     if text == phrase:
                         yield words.rows[row], {"first_word": at, "end_word": at + length, "item_id": item}
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(f"struct<word_count: long, passages: {PASSAGES}>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A table of hash bits turns nearly all windows of a text away without a search.
         sieves: dict[int, np.ndarray] = {}
         for length, h in shared.value:
             sieves.setdefault(length, np.zeros(int(SIEVE_BITS) + 1, bool))[h & int(SIEVE_BITS)] = True
-        for batch in batches:
-            counts, passages = np.zeros(len(batch), np.int64), batch["passages"].to_pylist()
-            for words in hashed_words(batch["text"], LETTERS):
+        for texts in batches:
+            counts, passages = np.zeros(len(texts), np.int64), [[] for _ in range(len(texts))]
+            for words in hashed_words(texts, LETTERS):
                 counts[words.rows.start : words.rows.stop] = np.diff(words.first)
                 for length, sieve in sieves.items():
                     for row, place in matches(words, length, sieve):
                         passages[row].append(place)
-            new = {"word_count": pa.array(counts), "passages": pa.array(passages, batch.schema.field("passages").type)}
-            columns = [new.get(name, batch[name]) for name in batch.schema.names]
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+            yield pa.StructArray.from_arrays([pa.array(counts), pa.array(passages, PLACES)], ["word_count", "passages"])
 
-    return documents.mapInArrow(scan, documents.schema)
+    return scan
 
 
 def summarise_passages(found: DataFrame) -> DataFrame:
@@ -112,9 +128,12 @@ def summarise_passages(found: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    return find_passages(documents, benchmark, window).where(F.size("passages") == 0).select(*documents.columns)
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = 200_000) -> DataFrame:
+    """Documents that hold no benchmark passage, with all their columns as they were."""
+    for n, grams in enumerate(_passes(benchmark, window, max_windows)):
+        kept = stored(documents, "clean-documents") if n else documents
+        documents = kept.where(F.size(_scan(documents.sparkSession, grams.collect())(F.col("text"))["passages"]) == 0)
+    return documents
 
 
 def cut_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,10 +148,10 @@ def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
     if model is None:
         return F.lit(0.0)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(score_texts(pa.array(texts, pa.string(), from_pandas=True), model))
+            yield pa.array(score_texts(texts, model))
 
     return score(text)
 
