@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.defaults import FOCAL_TEAM_ID, MIN_MINUTES
@@ -273,37 +273,65 @@ def wage_benchmark_rows(wages: DataFrame, valuations: DataFrame) -> DataFrame:
     return w.join(v, (w["_w_name"] == v["_v_name"]) & (w["_w_club"] == v["_v_club"]), "left")
 
 
+def _wage_benchmark_columns(groups: DataFrame) -> DataFrame:
+    """Publish groups with mean wage ``_w``, mean value ``_v`` and wage quartiles ``_q``."""
+    return groups.select(
+        "league_name", "position_group", "league_tier", "player_count",
+        round_half_up("_w", 0).alias("avg_wage_eur"),
+        round_half_up("_v", 0).alias("avg_value_eur"),
+        round_half_up(safe_div(F.col("_w"), F.col("_v")) * F.lit(100.0), 2).alias("wage_to_value_pct"),
+        F.col("_q")[0].cast("double").alias("p25_wage_eur"),
+        F.col("_q")[1].cast("double").alias("p50_wage_eur"),
+        F.col("_q")[2].cast("double").alias("p75_wage_eur"),
+    )
+
+
 def _wage_benchmark_measures(joined: DataFrame, quartiles) -> DataFrame:
     grouped = joined.filter(F.col("league_name").isNotNull() & F.col("position_group").isNotNull()).groupBy(
         "league_name", "position_group"
     )
-    agg = grouped.agg(
+    return _wage_benchmark_columns(grouped.agg(
         F.min("league_tier").alias("league_tier"),
         F.count(F.lit(1)).alias("player_count"),
         F.avg("wage_eur_annual").alias("_w"),
         F.avg("market_value_eur").alias("_v"),
         quartiles.alias("_q"),
-    )
-    return agg.select(
-        "league_name", "position_group", "league_tier", "player_count",
-        round_half_up("_w", 0).alias("avg_wage_eur"),
-        round_half_up("_v", 0).alias("avg_value_eur"),
-        round_half_up(safe_div(F.col("_w"), F.col("_v")) * F.lit(100.0), 2).alias("wage_to_value_pct"),
-        F.col("_q")[0].cast("double").alias("p25_wage_eur"),
-        F.col("_q")[1].cast("double").alias("p50_wage_eur"),
-        F.col("_q")[2].cast("double").alias("p75_wage_eur"),
-    )
+    ))
 
 
 def wage_benchmarks(wages: DataFrame, valuations: DataFrame) -> DataFrame:
     """Per league and position group: exact interpolated quartiles of annual
     wage, mean wage, mean value and the wage-to-value ratio.
 
-    The exact percentile keeps one count per distinct wage of a group in memory;
-    :func:`touchline.operators.approx.approx_wage_benchmarks` bounds that.
+    Rows are first counted per wage.  The quartiles are read off the running
+    totals of these counts, which are sorted on disk if they do not fit, so no
+    aggregate holds a group's wages in memory.
     """
-    q = F.percentile(F.col("wage_eur_annual").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return _wage_benchmark_measures(wage_benchmark_rows(wages, valuations), q)
+    group = ["league_name", "position_group"]
+    joined = wage_benchmark_rows(wages, valuations).filter(F.col("league_name").isNotNull() & F.col("position_group").isNotNull())
+    counts = joined.groupBy(*group, F.col("wage_eur_annual").cast("double").alias("_wage")).agg(
+        F.min("league_tier").alias("_tier"), F.count(F.lit(1)).alias("_rows"), F.count("wage_eur_annual").alias("_n"),
+        F.sum("market_value_eur").alias("_value"), F.count("market_value_eur").alias("_values"),
+    )
+    ordered = Window.partitionBy(*group).orderBy("_wage")
+    counts = counts.withColumns({
+        "_end": F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_all": F.sum("_n").over(Window.partitionBy(*group)),
+    })
+
+    def quantile(share: float) -> Column:
+        place = (F.col("_all") - 1) * share
+        at = lambda i: F.max(F.when((F.col("_end") - F.col("_n") <= i) & (i < F.col("_end")), F.col("_wage")))
+        part = F.max(place - F.floor(place))
+        return at(F.floor(place)) * (1 - part) + at(F.ceil(place)) * part
+
+    return _wage_benchmark_columns(counts.groupBy(*group).agg(
+        F.min("_tier").alias("league_tier"),
+        F.sum("_rows").alias("player_count"),
+        safe_div(F.sum(F.col("_wage") * F.col("_n")), F.sum("_n")).alias("_w"),
+        safe_div(F.sum("_value"), F.sum("_values")).alias("_v"),
+        F.array(quantile(0.25), quantile(0.5), quantile(0.75)).alias("_q"),
+    ))
 
 
 def dim_league(existing: DataFrame | None, matches: DataFrame, leagues: DataFrame) -> DataFrame:
