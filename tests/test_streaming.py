@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from touchline.plans import build, jobs
-from touchline.sources import sinks
+from touchline.sources import parted, sinks
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -58,15 +58,53 @@ def arriving(spark, small_root, tmp_path):
     return str(root), land
 
 
-def test_rows_that_land_after_a_stop_count(spark, arriving, tmp_path):
+def test_stored_tables_equal_the_batch_result_whenever_rows_land(spark, arriving, tmp_path):
     root, land = arriving
-    for part in (2, 0, 1):
-        land(part, "player_match_raw", "fixtures_raw")
-        stats = stream_jobs.stream_player_season_stats(spark, root, str(tmp_path / "ps"), files_per_batch=1)
+    for part, tables in ((2, ["player_match_raw", "fixtures_raw"]), (0, ["player_match_raw"]), (0, ["fixtures_raw"]), (1, ["fixtures_raw", "player_match_raw"])):
+        land(part, *tables)
+        stats = stream_jobs.stream_player_season_stats(spark, root, str(tmp_path / "ps"))
         silver = stream_jobs.upsert_latest_stream(spark, root, str(tmp_path / "up"))
-    for got, want in ((stats, build.player_season_stats(spark, root)), (silver, build.latest_player_stats(spark, root))):
-        assert got.count() > 0
-        assert_same_rows(got.select(*want.columns), [r.asDict() for r in want.collect()])
+        for got, want in ((stats, build.player_season_stats(spark, root)), (silver, build.latest_player_stats(spark, root))):
+            assert got.count() > 0
+            assert_same_rows(got.select(*want.columns), [r.asDict() for r in want.collect()])
+
+
+def test_a_batch_leaves_the_parts_of_other_matches_alone(spark, arriving, tmp_path):
+    root, land = arriving
+    land(0, "player_match_raw", "fixtures_raw")
+    out = str(tmp_path / "up")
+    stream_jobs.upsert_latest_stream(spark, root, out)
+    before = parted.part_folders(spark, f"{out}/latest_player_stats")
+    players = spark.read.parquet(f"{root}/player_match_raw.parquet")
+    one = players.where("match_id is not null").first()["match_id"]
+    corrected = players.where(F.col("match_id") == one).withColumns({"goals": F.lit(9).cast("long"), "ingested_at": F.lit("2030-01-01").cast("timestamp")})
+    corrected.write.mode("append").parquet(f"{root}/player_match_raw.parquet")
+    got = stream_jobs.upsert_latest_stream(spark, root, out)
+    after = parted.part_folders(spark, f"{out}/latest_player_stats")
+    assert len(before) > 10
+    assert {p for p in after if after[p] != before.get(p)} == parted.parts_of(players.where(F.col("match_id") == one), "match_id")
+    assert {r["goals"] for r in got.where(F.col("match_id") == one).collect()} == {9}
+
+
+def test_parts_are_replaced_whole_and_a_repeated_batch_starts_afresh(spark, tmp_path):
+    path, columns = str(tmp_path / "table"), "k string, n int"
+    rows = lambda *pairs: spark.createDataFrame(pairs, columns)
+
+    def add(new, run):
+        touched = parted.parts_of(new, "k")
+        held = parted.read_parts(new, path, touched, before=run)
+        parted.replace_parts(held.union(new), path, "k", touched, run, before=run)
+        return sorted(map(tuple, parted.read_parts(new, path).collect()), key=str)
+
+    assert parted.read_parts(rows(("a", 1)), path).count() == 0
+    assert add(rows(("a", 1), (None, 2)), "0") == [("a", 1), (None, 2)]
+    assert add(rows(("a", 3)), "1") == [("a", 1), ("a", 3), (None, 2)]
+    assert add(rows(("a", 3)), "1") == [("a", 1), ("a", 3), (None, 2)]
+    gone = parted.parts_of(rows(("a", 0)), "k")
+    parted.replace_parts(rows(), path, "k", gone, "2")
+    assert [tuple(r) for r in parted.read_parts(rows(), path).collect()] == [(None, 2)]
+    with pytest.raises(ValueError):
+        parted.replace_parts(rows(("b", 1)), path, "k", [], "3")
 
 
 def test_details_may_land_before_their_match(spark, small_root, tmp_path):
