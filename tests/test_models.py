@@ -89,6 +89,34 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert found == sorted(tuple(int(v) for v in c) for c in centres)
 
 
+def _points(spark, centres, sizes):
+    """Distinct points around planted centres, for the passes of k-means."""
+    rnd = random.Random(3)
+    rows = [("CB", [v + rnd.gauss(0, 0.1) for v in c], 1 + i % 2) for c, n in zip(centres, sizes) for i in range(n)]
+    return spark.createDataFrame(rows, "position_group string, x array<double>, w bigint")
+
+
+def test_planted_clusters_are_found_from_bad_starts(spark):
+    centres = [[0.0, 0.0], [8.0, 0.0], [0.0, 8.0], [20.0, 20.0]]
+    points = _points(spark, centres, [30, 30, 30, 5])
+    same = {("CB", 4): [[0.0, 0.0]] * 4, ("CB", 1): [[50.0, 50.0]]}
+    fits = archetypes.refine_centres(points, same)
+    found, passes, converged = fits[("CB", 4)]
+    assert converged and sorted([round(a), round(b)] for a, b in found) == sorted(centres)
+    assert fits[("CB", 1)][1:] == (2, True) and passes > 2
+    assert archetypes.refine_centres(points, same, max_iter=1)[("CB", 4)][1:] == (1, False)
+
+
+def test_starts_reach_small_and_distant_clusters(spark):
+    centres = [[0.0, 0.0], [9.0, 0.0], [0.0, 9.0], [9.0, 9.0], [40.0, 40.0]]
+    points = _points(spark, centres, [400, 5, 5, 5, 2])
+    starts = archetypes.starting_centres(points, [2, 5], seed=1)
+    assert sorted([round(a), round(b)] for a, b in starts[("CB", 5)]) == sorted(centres)
+    few = _points(spark, [[0.0, 0.0]], [3])
+    assert set(archetypes.starting_centres(few, [2, 3, 4], seed=1)) == {("CB", 2), ("CB", 3)}
+    assert archetypes.starting_centres(few.limit(0), [2], seed=1) == {}
+
+
 def test_every_player_goes_to_nearest_centroid(spark):
     pts = _blobs(spark, [[0.0] * 6, [4.0] * 6], 15, seed=9)
     feats = archetypes.GROUP_FEATURES["CB"]
