@@ -29,6 +29,8 @@ NOT_NULL = [
     ("dim_team", ["team_id"]),
     ("dim_player", ["player_id"]),
     ("club_aliases", ["sofascore_team_name", "league_name", "tm_club_name"]),
+    ("player_profiles", ["sofascore_id", "position_group"]),
+    ("player_crosswalk", ["sofascore_player_id", "tm_player_id"]),
 ]
 
 # (table, column whose non-NULL values must be unique)
@@ -41,6 +43,7 @@ UNIQUE = [
     ("dim_league", "tournament_id"),
     ("dim_team", "team_id"),
     ("dim_player", "player_id"),
+    ("player_crosswalk", "sofascore_player_id"),
 ]
 
 # (table, columns that together identify a row)
@@ -58,6 +61,7 @@ GRAIN = [
     ("valuation_history", ["player_id", "club_id", "season_id", "ingested_date"]),
     ("wage_history", ["player_name", "club_name", "league_name", "ingested_date"]),
     ("wage_benchmarks", ["league_name", "position_group"]),
+    ("player_profiles", ["sofascore_id", "team_name", "tournament_id", "season_id"]),
 ]
 
 # Tournaments whose leagues the wage feed covers.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,28 +23,28 @@ def _union_all(parts: list[DataFrame], schema: StructType, spark) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+NULL_REPORT = "table_name string, column_name string, null_count bigint, blank_count bigint"
+
+
+def null_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that count a table's rows, and the NULLs and blanks of some columns; also for ``DataFrame.observe``."""
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for c in columns:
+        counts += [F.count_if(F.col(c).isNull()).alias(f"null_{c}"), F.count_if(F.trim(F.col(c).cast("string")) == "").alias(f"blank_{c}")]
+    return counts
+
+
+def null_violations(counts: Mapping[str, Mapping[str, int]], declarations: Sequence[tuple[str, Sequence[str]]], count_blanks: bool = False) -> list[tuple]:
+    """Rows of :data:`NULL_REPORT` for declared columns that hold NULLs, from each table's :func:`null_counts`."""
+    found = [(t, c, counts[t][f"null_{c}"], counts[t][f"blank_{c}"] if count_blanks else 0) for t, columns in declarations for c in columns]
+    return [row for row in found if row[2] or row[3]]
+
+
 def check_not_null(tables: Mapping[str, DataFrame], declarations: Sequence[tuple[str, Sequence[str]]], count_blanks: bool = False) -> DataFrame:
-    """Declared not-null columns holding NULLs (and, optionally, blanks)."""
-    parts = []
-    spark = None
-    for table, cols in declarations:
-        df = tables[table]
-        spark = df.sparkSession
-        aggs = []
-        for c in cols:
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-            blank = F.count_if(F.trim(F.col(c).cast("string")) == "") if count_blanks else F.lit(0).cast("bigint")
-            aggs.append(blank.alias(f"b_{c}"))
-        row = df.agg(*aggs)
-        long = row.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(f"n_{c}").cast("bigint").alias("null_count"), F.col(f"b_{c}").cast("bigint").alias("blank_count"))
-            for c in cols
-        ])).alias("r")).select("r.*")
-        parts.append(long.filter((F.col("null_count") > 0) | (F.col("blank_count") > 0)))
-    schema = StructType([StructField("table_name", StringType()), StructField("column_name", StringType()),
-                         StructField("null_count", LongType()), StructField("blank_count", LongType())])
-    return _union_all(parts, schema, spark)
+    """Declared not-null columns holding NULLs (and, optionally, blanks), each table read once."""
+    counts = {table: tables[table].agg(*null_counts(columns)).first().asDict() for table, columns in declarations}
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(null_violations(counts, declarations, count_blanks), NULL_REPORT)
 
 
 def check_unique(tables: Mapping[str, DataFrame], declarations: Sequence[tuple[str, str]]) -> DataFrame:

@@ -359,46 +359,6 @@ def unlinked_players(spark: SparkSession, root: str, scorer: str = "wratio") ->
 
 # Quality and monitoring
 
-def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The silver and gold tables the declared checks run over."""
-    names = [
-        "latest_matches", "latest_player_stats", "latest_team_stats", "latest_shots", "latest_valuations",
-        "latest_club_squad", "latest_wages", "latest_wage_estimates", "player_season_stats", "team_season_stats",
-        "club_matches", "league_benchmarks", "market_values", "scouting_player_season", "squad_finances",
-        "valuation_history", "wage_history", "wage_benchmarks", "dim_league", "dim_team", "dim_player",
-    ]
-    tables = {n: globals()[n](spark, root) for n in names}
-    tables["club_aliases"] = raw(spark, root, "club_aliases")
-    return tables
-
-
-def check_not_null(spark: SparkSession, root: str, count_blanks: bool = False) -> DataFrame:
-    from touchline.operators.declarations import NOT_NULL
-
-    tables = built_tables(spark, root)
-    return quality.check_not_null(tables, NOT_NULL, count_blanks)
-
-
-def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    from touchline.operators.declarations import UNIQUE
-
-    return quality.check_unique(built_tables(spark, root), UNIQUE)
-
-
-def check_grain(spark: SparkSession, root: str) -> DataFrame:
-    from touchline.operators.declarations import GRAIN
-
-    return quality.check_grain(built_tables(spark, root), GRAIN)
-
-
-def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    from touchline.operators.declarations import accepted_values
-
-    # Profiles keep the position group of the features they are made from.
-    tables = built_tables(spark, root) | {"player_profiles": profile_features(spark, root)}
-    return quality.check_accepted_values(tables, accepted_values(raw(spark, root, "league_params")))
-
-
 def match_rate_regressions(spark: SparkSession, root: str) -> DataFrame:
     return quality.match_rate_regressions(scouting_player_season(spark, root), raw(spark, root, "link_baseline"))
 

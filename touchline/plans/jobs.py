@@ -9,12 +9,14 @@ are per run and versioned, so a rerun never duplicates rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.defaults import DEFAULT_AS_OF, FOCAL_CLUB_TEXT
 from touchline.operators import archetypes, extract, gold, linkage, quality, season_views, silver, wages
+from touchline.operators.declarations import NOT_NULL
 from touchline.plans import build
 from touchline.plans.session import run_folder
 from touchline.sources import sinks
@@ -200,19 +202,39 @@ def refresh_tables(
     order, writing each as a new version and reading it back for the next
     step (which also cuts lineage).  Dimensions merge with their stored
     versions.  Returns (table_name, row_count)."""
-    out_root = out_root or run_folder(spark, "refresh_tables")
+    _, counts = stored_tables(spark, root, out_root or run_folder(spark, "refresh_tables"), target, profiles, text)
+    return spark.createDataFrame([(name, c["rows"]) for name, c in counts.items()], "table_name string, row_count bigint")
+
+
+def stored_tables(
+    spark: SparkSession,
+    root: str,
+    out_root: str,
+    target: str = "dev",
+    profiles: bool = False,
+    text: str = FOCAL_CLUB_TEXT,
+    only: Collection[str] | None = None,
+) -> tuple[dict[str, DataFrame], dict[str, dict[str, int]]]:
+    """Build the silver and gold tables, each once, and give them with what was counted while they were written.
+
+    The counts are rows, and NULLs and blanks of the columns declared not null.
+    With ``only``, the other tables are planned but neither stored nor counted.
+    """
     raw = {t: build.raw(spark, root, t) for t in
            ["fixtures_raw", "player_match_raw", "team_match_raw", "shots_raw", "squad_snapshots", "wage_reports",
             "wage_estimates_raw", "club_aliases", "league_params"]}
     leagues = raw["league_params"]
     done: dict[str, DataFrame] = {}
-    counts = []
+    counts: dict[str, dict[str, int]] = {}
+    declared = dict(NOT_NULL)
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        stored = _store(df, out_root, name, target)
-        done[name] = stored
-        counts.append((name, stored.count()))
-        return stored
+    def write(name: str, df: DataFrame) -> None:
+        if only is not None and name not in only:
+            done[name] = df
+            return
+        seen = Observation()
+        done[name] = _store(df.observe(seen, *quality.null_counts(declared.get(name, []))), out_root, name, target)
+        counts[name] = seen.get
 
     from touchline.operators import bronze
 
@@ -244,7 +266,7 @@ def refresh_tables(
         models = archetypes.fit_archetypes(features)
         centroids, scaling = archetypes.model_tables(models, spark)
         write("player_profiles", archetypes.player_profiles(features, centroids, scaling))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return done, counts
 
 
 RAW_DATASETS = {
