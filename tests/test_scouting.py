@@ -55,3 +55,28 @@ def test_fit_scores_parts(spark):
     assert (got["p2"].output, got["p2"].league, got["p2"].experience, got["p2"].fit_score) == (0.25, 0.4, 0.0, 2.7)
     # no lower bound on output
     assert (got["p3"].output, got["p3"].fit_score) == (-0.5, 3.0)
+
+
+def _reports(spark, rows):
+    metrics = [c for _, value, benchmark, _ in scouting.INDEX_METRICS for c in (value, benchmark)]
+    schema = ("player_id string, team_name string, tournament_id string, season_id string, player_name string, league_name string, "
+              "position string, age bigint, total_minutes bigint, market_value_eur bigint, wage_eur_annual bigint, months_left double, verdict string, "
+              + ", ".join(f"{m} double" for m in metrics))
+    return spark.createDataFrame([(*row, *[values.get(m) for m in metrics]) for *row, values in rows], schema)
+
+
+def test_index_and_briefs_compare_with_benchmarks(spark):
+    reports = _reports(spark, [
+        ("p1", "Alpha", "17", "1", "Ann", "L1", "F", 20, 900, 1_200_000, 200_000, 13.0, "green",
+         {"shots_p90": 2.0, "bm_avg_shots_p90": 2.0, "goals_p90": 0.9, "bm_avg_goals_p90": 0.3, "avg_rating": 7.5, "bm_avg_rating": 7.0, "touches_p90": 40.0}),
+        ("p2", "Beta", "17", "1", None, "L1", None, None, None, 0, None, None, "amber", {}),
+    ])
+    index = {(r.player_id, r.metric): r for r in scouting.benchmark_index(reports).collect()}
+    assert len(index) == 24
+    assert index["p1", "shots_p90"][6:] == (2.0, 25.0, False, False)
+    assert index["p1", "goals_p90"].flagged and index["p1", "goals_p90"].above_benchmark
+    assert index["p1", "touches_p90"][5:] == (40.0, None, 0.0, False, None)
+    briefs = {r.player_id: r for r in scouting.scouting_briefs(reports).collect()}
+    assert briefs["p1"][4:7] == ("€1.2M", "€200k", "expiring")
+    assert "above benchmark: goals_p90, rating |" in briefs["p1"].brief and "Alpha" in briefs["p1"].brief
+    assert briefs["p2"][4:7] == (None, None, "plain") and "above benchmark: none" in briefs["p2"].brief

@@ -48,11 +48,6 @@ def safe_div_sql(num: str, den: str) -> str:
     return f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 THEN NULL ELSE CAST(({num}) AS DOUBLE) / CAST(({den}) AS DOUBLE) END)"
 
 
-def round_whole(c: Column | str) -> Column:
-    """Round half away from zero to a whole number, as a double."""
-    return round_half_up(c, 0)
-
-
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL."""
     return F.when(den.isNull() | (den == 0), F.lit(None)).otherwise(num.cast("double") / den.cast("double"))
@@ -100,11 +95,6 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def any_value_min(c: str) -> Column:
-    """Deterministic ANY_VALUE: the smallest non-NULL value."""
-    return F.min(c).alias(c)
-
-
 def _orderable(dtype) -> bool:
     from pyspark.sql.types import ArrayType, MapType, StructType
 

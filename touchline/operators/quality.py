@@ -146,12 +146,6 @@ def stale_tables(specs: Sequence[tuple[str, DataFrame, str]], as_of: str, max_ag
     )
 
 
-def review_date_spec(spark, name: str, review_date: str | None) -> tuple[str, DataFrame, str]:
-    """A one-row spec for a dated setting, such as the wage multipliers' review."""
-    df = spark.createDataFrame([(review_date,)], "d string").select(F.to_date("d").alias("d"))
-    return (name, df, "d")
-
-
 STATLESS_COLUMNS = ["minutes_played", "total_passes", "touches", "rating"]
 
 

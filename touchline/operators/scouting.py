@@ -99,11 +99,6 @@ def search_players(pool: DataFrame, text: str = "", league: str | None = None, p
     return out
 
 
-def pool_leagues(pool: DataFrame) -> DataFrame:
-    """The distinct leagues of a pool, for the search's league filter."""
-    return pool.select("league_name").distinct().orderBy("league_name")
-
-
 def fit_scores(player_season: DataFrame, leagues: DataFrame) -> DataFrame:
     """Fit out of ten from positional need, output, league quality and
     experience; parts at 2 dp, the total from the unrounded parts."""
@@ -241,7 +236,8 @@ INDEX_METRICS = [
 
 def benchmark_index(reports: DataFrame) -> DataFrame:
     """One row per report and metric: a 0-100 index of the player's value
-    against benchmark x scale, flagged above 50."""
+    against benchmark x scale, flagged above 50.  Whether an unknown value or
+    benchmark is exceeded is NULL."""
     metric = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(v).cast("double").alias("value"),
                  F.col(b).cast("double").alias("benchmark"), F.lit(s).alias("scale"))
@@ -256,7 +252,7 @@ def benchmark_index(reports: DataFrame) -> DataFrame:
         "player_id", "team_name", "tournament_id", "season_id", "metric", "value", "benchmark",
         index.alias("index"),
         (index > 50).alias("flagged"),
-        F.coalesce(F.col("value") > F.col("benchmark"), F.lit(False)).alias("above_benchmark"),
+        (F.col("value") > F.col("benchmark")).alias("above_benchmark"),
     )
 
 
@@ -275,17 +271,14 @@ def contract_note(months: Column) -> Column:
     )
 
 
-def scouting_briefs(reports: DataFrame, index: DataFrame) -> DataFrame:
+def scouting_briefs(reports: DataFrame) -> DataFrame:
     """One text fact sheet per report: profile, statistics, the metrics above
     their benchmark, and finances."""
-    flagged = (
-        index.filter(F.col("above_benchmark"))
-        .groupBy("player_id", "team_name", "tournament_id", "season_id")
-        .agg(F.array_join(F.array_sort(F.collect_set("metric")), ", ").alias("_above"))
-    )
-    keys = ["player_id", "team_name", "tournament_id", "season_id"]
-    r = reports.withColumns({"value_text": money_text(F.col("market_value_eur")), "wage_text": money_text(F.col("wage_eur_annual"))})
-    j = r.join(flagged, [r[k].eqNullSafe(flagged[k]) for k in keys], "left").select(r["*"], flagged["_above"])
+    above = F.concat_ws(", ", *[F.when(F.col(v) > F.col(b), F.lit(m)) for m, v, b, _ in sorted(INDEX_METRICS)])
+    r = reports.withColumns({
+        "value_text": money_text(F.col("market_value_eur")), "wage_text": money_text(F.col("wage_eur_annual")),
+        "_above": F.when(above != "", above),
+    })
     brief = F.concat_ws(
         " | ",
         F.concat_ws(", ", F.coalesce(F.col("player_name"), F.lit("unknown")), F.coalesce(F.col("team_name"), F.lit("")),
@@ -299,7 +292,7 @@ def scouting_briefs(reports: DataFrame, index: DataFrame) -> DataFrame:
                  F.lit(", wage "), F.coalesce(F.col("wage_text"), F.lit("unknown"))),
         F.concat(F.lit("verdict "), F.col("verdict")),
     )
-    return j.select(
+    return r.select(
         "player_id", "team_name", "tournament_id", "season_id", "value_text", "wage_text",
         contract_note(F.col("months_left")).alias("contract_note"), brief.alias("brief"),
     )

@@ -316,8 +316,7 @@ def benchmark_index(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 
 
 def scouting_briefs(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    rows = report_rows(spark, root, as_of)
-    return scouting.scouting_briefs(rows, scouting.benchmark_index(rows))
+    return scouting.scouting_briefs(report_rows(spark, root, as_of))
 
 
 def scouting_shortlist(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
