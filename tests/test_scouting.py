@@ -80,3 +80,15 @@ def test_index_and_briefs_compare_with_benchmarks(spark):
     assert briefs["p1"][4:7] == ("€1.2M", "€200k", "expiring")
     assert "above benchmark: goals_p90, rating |" in briefs["p1"].brief and "Alpha" in briefs["p1"].brief
     assert briefs["p2"][4:7] == (None, None, "plain") and "above benchmark: none" in briefs["p2"].brief
+
+
+def test_search_filters_combine(spark):
+    rows = [("Ann Reyes", "Alpha", "L1", "F"), ("Bo", "Reyes FC", "L1", "M"), ("Cy", None, "L2", "F"), (None, "Alpha", "L2", "F")]
+    pool = spark.createDataFrame(rows, "player_name string, team_name string, league_name string, sofascore_position string")
+    found = lambda **by: {rows.index(tuple(r)) for r in scouting.search_players(pool, **by).collect()}
+    assert found() == {0, 1, 2, 3}
+    assert found(text="REYES") == {0, 1}
+    assert found(text="reyes", position="F") == {0}
+    assert found(text="cy ·  · l2") == {2}
+    assert found(league="L2") == {2, 3} and found(league="l2") == set()
+    assert found(text="alpha", league="L2", position="F") == {3}
