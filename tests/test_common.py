@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from touchline.functions.common import latest, round_half_up, row_number_within, utc_date
+from touchline.functions.common import latest, latest_by_id, round_half_up, row_number_within, utc_date
 
 
 def test_round_half_up_ties_and_signs(spark):
@@ -26,6 +26,19 @@ def test_latest_picks_newest_and_ignores_input_order(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, got), key=str)
 
 
+def test_latest_by_id_equals_latest_and_moves_rows_once(spark):
+    rnd = random.Random(5)
+    ids = ["", None, *map(str, range(9))]
+    rows = [(rnd.choice(ids), rnd.choice(ids), rnd.choice([None, 1, 2, 3]), rnd.choice("xyz")) for _ in range(900)]
+    df = spark.createDataFrame(rows, "k string, l string, ts int, v string")
+    known, missing = latest_by_id(df, ["k", "l"], [("ts", "desc")])
+    want = latest(df, ["k", "l"], [("ts", "desc")])
+    assert sorted(map(tuple, known.union(missing).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    others = spark.createDataFrame([("1", 1)], "k string, n int")
+    plan = known.join(others.hint("merge"), "k", "left")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "WindowGroupLimit" not in plan
+
+
 def test_row_number_within_equals_a_plain_window(spark):
     rnd = random.Random(3)
     rows = [("hot", rnd.randint(0, 50), rnd.choice(["p", "q", None])) for _ in range(6000)]
