@@ -48,5 +48,13 @@ def test_checks_of_a_build_find_planted_nulls_and_values(spark, small_root, tmp_
     assert ("latest_matches", "match_id") not in found
 
 
+def test_players_are_linked_only_for_checks_of_links(spark, small_root, monkeypatch):
+    def linked(*args, **kwargs):
+        raise AssertionError("no declared value list needs player links")
+
+    monkeypatch.setattr(build, "player_crosswalk", linked)
+    assert "player_crosswalk" not in checks.checked_tables(spark, small_root, {"club_matches"})[0]
+
+
 def test_every_declared_column_is_checked():
     assert (sum(len(c) for _, c in NOT_NULL), len(UNIQUE), len(GRAIN)) == (57, 9, 14)
