@@ -18,6 +18,13 @@ def test_upsert_stream_equals_batch_silver(spark, small_root, tmp_path):
     assert_same_rows(got.select(*want.columns), [r.asDict() for r in want.collect()])
 
 
+def test_a_batch_picks_the_newest_player_rows_once(spark, small_root, tmp_path, monkeypatch):
+    picks, pick = [], stream_jobs.silver.latest_player_rows
+    monkeypatch.setattr(stream_jobs.silver, "latest_player_rows", lambda rows: picks.append(1) or pick(rows))
+    stream_jobs.upsert_latest_stream(spark, small_root, str(tmp_path / "out"))
+    assert len(picks) == 1
+
+
 def test_stream_dim_team_equals_batch(spark, small_root, tmp_path):
     got = stream_jobs.stream_dim_team(spark, small_root, str(tmp_path / "dim"))
     want = build.dim_team(spark, small_root)

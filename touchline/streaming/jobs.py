@@ -164,7 +164,8 @@ def _fold_players(spark: SparkSession, root: str, out_root: str, name: str, key:
 
     def handle_players(rows: DataFrame, batch_id: int) -> None:
         run = f"{batch_id:012d}"
-        arrived = silver.latest_player_rows(bronze.union_player_stats(rows, leagues))
+        # The newest rows are picked once, together with the stored ones.
+        arrived = bronze.union_player_stats(rows, leagues)
         touched = parted.parts_of(arrived, key)
         before = parted.read_parts(player, at("newest_players"), touched, before=run)
         parted.replace_parts(silver.latest_player_rows(before.unionByName(arrived)), at("newest_players"), key, touched, run, before=run)
