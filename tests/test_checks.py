@@ -56,5 +56,11 @@ def test_players_are_linked_only_for_checks_of_links(spark, small_root, monkeypa
     assert "player_crosswalk" not in checks.checked_tables(spark, small_root, {"club_matches"})[0]
 
 
+def test_season_statistics_are_built_once_for_the_player_dimension(spark, small_root):
+    tables, counts = checks.checked_tables(spark, small_root, {"dim_player"})
+    assert counts.keys() == {"player_season_stats", "dim_player"}
+    assert counts["dim_player"]["rows"] == tables["player_season_stats"].select("player_id").distinct().count()
+
+
 def test_every_declared_column_is_checked():
     assert (sum(len(c) for _, c in NOT_NULL), len(UNIQUE), len(GRAIN)) == (57, 9, 14)
